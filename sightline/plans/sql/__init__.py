@@ -42,6 +42,14 @@ def statement(name: str) -> str:
     """A complete statement for ``name`` over the raw tables."""
     if name in _WAREHOUSE_REPORTS:
         return _with({"warehouse": text("transform_detections")}, text(name))
+    if name in ("frame_rollup", "annotation_overlay"):
+        return _with({"detected": text("detect_objects")}, text(name))
+    if name == "load_new_detections":
+        by_file = (text("transform_detections")
+                   .replace("SELECT lower(detection_id) AS detection_id,",
+                            "SELECT staging_file, lower(detection_id) AS detection_id,")
+                   .replace("PARTITION BY source_type,", "PARTITION BY staging_file, source_type,"))
+        return _with({"warehouse_by_file": by_file}, text(name))
     if name == "color_share_slice":
         return statement("colors_per_class")
     if name == "existing_ids":
