@@ -161,3 +161,30 @@ def test_union_batches_counts(spark, data_dir):
     staged = spark.read.parquet(f"{data_dir}/staged_detections.parquet").count()
     assert u.count() == staged + jobs.run_detect_objects(spark, data_dir).count()
     assert u.columns[:2] == ["staging_file", "row_in_file"]
+
+
+def test_classify_media_round_trips_staging_file(spark, data_dir):
+    from sightline.operators.detections import classify_frames
+    frames, raw, classes = wj._media(spark, data_dir)
+    direct = classify_frames(frames, raw, classes)
+    got = wj.run_classify_media(spark, data_dir)
+    assert got.columns == direct.columns
+    assert rows_of(got) == rows_of(direct)
+    assert got.where("source_type = 'video' AND detection_id IS NULL").count() == 0
+
+
+def test_media_to_warehouse_is_transform_of_run(spark, data_dir):
+    from sightline.operators import cleaning
+    from sightline.operators.detections import classify_frames
+    frames, raw, classes = wj._media(spark, data_dir)
+    rows = classify_frames(frames, raw, classes, keep_order=True)
+    want = cleaning.transform_detections(rows, order=["frame_id", "pos"])
+    got = wj.run_media_to_warehouse(spark, data_dir)
+    assert rows_of(got) == rows_of(want)
+    assert got.count() > 0
+
+
+def test_unknown_mode_is_an_error(spark, data_dir):
+    frames, raw, classes = wj._media(spark, data_dir)
+    with pytest.raises(ValueError):
+        wj.classify_media(frames, raw, classes, mode="thermal")
