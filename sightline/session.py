@@ -38,11 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job-written tables.
 
     Read from the session's ``spark.checkpoint.dir`` setting (or the context's
-    checkpoint directory); a job never falls back to a machine-local folder.
+    checkpoint directory), else the session's warehouse folder, where Spark
+    keeps managed tables.  A job never picks a machine-local folder itself.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d:
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -62,3 +65,29 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would), once per context.
+
+    Jobs with Arrow-batched Python passes pickle functions by reference to
+    this package; executors need it on their path.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_sightline_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="sightline-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._sightline_shipped = True
