@@ -112,7 +112,7 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
             .select("s.column", F.col("s.value").alias("distinct")))
 
 
-def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column (relative error ``rsd``)."""
     cols = list(cols or df.columns)
     agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(cols)])
