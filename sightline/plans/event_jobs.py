@@ -30,24 +30,26 @@ def run_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_table: str,
-                events_location: str, ledger_out: str, work_dir: str, fmt: str = "csv") -> DataFrame:
+                events_location: str, ledger_out: str, work_dir: str, fmt: str = "csv",
+                ledger_fmt: str = "parquet") -> DataFrame:
     """One loader run: dedup the log, skip sent events, load the rest, write the advanced ledger.
 
     The new events are written once to ``work_dir`` (cutting the lineage), then
     appended with normalised paths to the external events table and added in
     raw form to the ledger, which is written to ``ledger_out`` (a new path: a
-    ledger is never overwritten while it is being read).  Returns the loaded
-    rows as they went into the table.
+    ledger is never overwritten while it is being read).  The log is read as
+    ``fmt``; the ledger is read and written as ``ledger_fmt``.  Returns the
+    loaded rows as they went into the table.
     """
     if ledger_out.rstrip("/") == ledger_path.rstrip("/"):
         raise ValueError("write the advanced ledger to a new path, not over the one being read")
-    log, ledger = events_io.read_log_and_ledger(spark, log_path, ledger_path, fmt)
+    log, ledger = events_io.read_log_and_ledger(spark, log_path, ledger_path, fmt, ledger_fmt)
     raw_path = f"{work_dir}/loaded_raw"
     ev.events_to_load(log, ledger).write.mode("overwrite").parquet(raw_path)
     loaded_raw = spark.read.parquet(raw_path)
     events_io.create_events_table(spark, events_table, events_location)
     events_io.append_events(spark, ev.normalize_event_paths(loaded_raw), events_table)
-    ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").parquet(ledger_out)
+    ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").format(ledger_fmt).save(ledger_out)
     return ev.normalize_event_paths(loaded_raw)
 
 

@@ -25,3 +25,31 @@ def test_matches_sql(spark, name, fn, folder):
     d = os.path.join(data_root(), folder)
     con = duck_with_tables(d, ["violation_log", "sent_ledger"])
     assert_same(fn(spark, d), con, sql.statement(name))
+
+
+def test_loader_on_csv_files(spark, tmp_path):
+    from sightline.schemas import EVENT_SCHEMA
+    from sightline.sources import events_io
+
+    # Event rows made up for this test: a backslash path, a comma and a quote inside values, a null
+    # zone, a trailing space, and an exact repeat.
+    rows = [("EDGE-1", "laptop", "capturas\\laptop_1.jpg", "Hall, East", None, "10/2/2024 4:19"),
+            ("EDGE-1", "laptop", "capturas\\laptop_1.jpg", "Hall, East", None, "10/2/2024 4:19"),
+            ("EDGE-2", "Celular", 'say "hi".jpg', "Lobby ", "NIVEL ALTO", "2024-10-14 00:38:11")]
+    log = str(tmp_path / "log")
+    events_io.write_events_csv(spark.createDataFrame(rows, EVENT_SCHEMA), log, mode="overwrite")
+    missing = str(tmp_path / "no_ledger")
+    table = "loader_test.events_csv"
+    loaded = jobs.sync_events(spark, log, missing, table, str(tmp_path / "table"), str(tmp_path / "ledger1"),
+                              str(tmp_path / "w1")).collect()
+    assert len(loaded) == 2
+    assert {r.imagen for r in loaded} == {"capturas/laptop_1.jpg", 'say "hi".jpg'}
+    back = sorted(tuple(r) for r in spark.table(table).collect())
+    assert back == sorted(tuple(r) for r in loaded)
+    again = jobs.sync_events(spark, log, str(tmp_path / "ledger1"), table, str(tmp_path / "table"),
+                             str(tmp_path / "ledger2"), str(tmp_path / "w2"))
+    assert again.count() == 0
+    assert spark.read.parquet(str(tmp_path / "ledger2")).count() == 2
+    with pytest.raises(FileNotFoundError):
+        jobs.sync_events(spark, str(tmp_path / "none"), missing, table, str(tmp_path / "table"),
+                         str(tmp_path / "ledger3"), str(tmp_path / "w3"))
