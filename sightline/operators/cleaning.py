@@ -49,7 +49,11 @@ def _to_int(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
         return c.cast("int")
     d = _to_double(c, dtype)
-    return F.when(F.abs(d) < 2147483648.0, d.cast("int"))
+    through_double = F.when(F.abs(d) < 2147483648.0, d.cast("int"))
+    if isinstance(dtype, T.StringType):
+        # Plain integer text takes the cheap direct cast; '12.0' and friends go through double.
+        return F.coalesce(F.trim(c).try_cast("int"), through_double)
+    return through_double
 
 
 def coerce_staged(df: DataFrame) -> DataFrame:
@@ -215,21 +219,31 @@ def failing_rule(threshold: float = MIN_CONFIDENCE) -> Column:
             .otherwise("passed"))
 
 
+def kept_rows(staged: DataFrame, order: Sequence[str] = STAGING_ORDER,
+              threshold: float = MIN_CONFIDENCE) -> DataFrame:
+    """Typed staged rows that pass every rule and arrive first for their key (arrival columns kept)."""
+    cols = list(dict.fromkeys([*STAGED_COLUMNS, *order]))
+    return dedup_detections(clean_rows(coerce_staged(staged.select(*cols)), threshold), order)
+
+
 def cleaning_audit(staged: DataFrame, file_col: str = "staging_file",
                    order: Sequence[str] = STAGING_ORDER,
-                   threshold: float = MIN_CONFIDENCE) -> DataFrame:
+                   threshold: float = MIN_CONFIDENCE, kept: DataFrame | None = None) -> DataFrame:
     """Rows per (staging file, reason): the first rule each row fails, a later duplicate, or kept.
 
     Kept plus removed equals the input.  Duplicates per file are the rows that
-    passed every rule minus the rows the dedup kept from that file.
+    passed every rule minus the rows the dedup kept from that file.  ``kept``
+    may pass in the dedup result of the same rows, so a load and its audit
+    share one dedup pass.
     """
     cols = list(dict.fromkeys([*STAGED_COLUMNS, file_col, *order]))
     typed = coerce_staged(staged.select(*cols))
     tagged = typed.withColumn("reason", failing_rule(threshold))
     by_reason = tagged.groupBy(file_col, "reason").agg(F.count(F.lit(1)).alias("rows"))
-    kept = (first_arrival(tagged.where(F.col("reason") == "passed").select(*DEDUP_KEY, *order),
-                          DEDUP_KEY, order)
-            .groupBy(file_col).agg(F.count(F.lit(1)).alias("kept")))
+    if kept is None:
+        kept = first_arrival(tagged.where(F.col("reason") == "passed").select(*DEDUP_KEY, *order),
+                             DEDUP_KEY, order)
+    kept = kept.groupBy(file_col).agg(F.count(F.lit(1)).alias("kept"))
     passed = by_reason.where(F.col("reason") == "passed").select(file_col, F.col("rows").alias("passed"))
     split = (passed.join(kept, file_col, "left")
              .select(file_col, F.coalesce("kept", F.lit(0)).alias("kept"), "passed")
