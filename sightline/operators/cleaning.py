@@ -176,24 +176,59 @@ def clean_rows(df: DataFrame, threshold: float = MIN_CONFIDENCE) -> DataFrame:
     return df.where(has_required() & valid_box() & confidence_in_range() & confident(threshold))
 
 
+# Staged columns each derived warehouse column is computed from.
+DERIVED_FROM = {
+    "is_large_object": ["bbox_area_ratio"],
+    "is_high_conf": ["confidence"],
+    "time_window_10s": ["source_type", "timestamp_sec"],
+}
+
+
+def source_columns(columns: Sequence[str]) -> list[str]:
+    """Staged columns needed to clean, dedup and produce the given warehouse columns."""
+    need = set(REQUIRED_COLUMNS) | set(DEDUP_KEY) | {"confidence"}
+    for c in columns:
+        need.update(DERIVED_FROM.get(c, [c]))
+    return [c for c in STAGED_COLUMNS if c in need]
+
+
 def shape_warehouse(df: DataFrame, large_ratio: float = LARGE_OBJECT_RATIO,
-                    high_conf: float = HIGH_CONFIDENCE) -> DataFrame:
-    """Normalise, type the run date, add flags and bucket; return the 31 warehouse columns."""
-    out = normalize_detections(df).withColumn("ingestion_date", ingestion_timestamp())
-    out = time_bucket(feature_flags(out, large_ratio, high_conf))
-    return out.select(*WAREHOUSE_COLUMNS)
+                    high_conf: float = HIGH_CONFIDENCE, columns: Sequence[str] = WAREHOUSE_COLUMNS) -> DataFrame:
+    """Normalise, type the run date, add flags and bucket; return the warehouse columns asked for."""
+    have = set(df.columns)
+    repl = {}
+    if "class_name" in have:
+        repl["class_name"] = F.coalesce(F.col("class_name"), F.lit("unknown"))
+    if "detection_id" in have:
+        repl["detection_id"] = F.lower(F.col("detection_id"))
+    for c in ROUNDED_COLUMNS:
+        if c in have:
+            repl[c] = round_half_even(F.col(c), 3)
+    if "ingestion_date" in have:
+        repl["ingestion_date"] = ingestion_timestamp()
+    out = df.withColumns(repl)
+    if "is_large_object" in columns or "is_high_conf" in columns:
+        out = feature_flags(out, large_ratio, high_conf)
+    if "time_window_10s" in columns:
+        out = time_bucket(out)
+    return out.select(*[c for c in WAREHOUSE_COLUMNS if c in columns])
 
 
 def transform_detections(staged: DataFrame, order: Sequence[str] = STAGING_ORDER,
                          threshold: float = MIN_CONFIDENCE, large_ratio: float = LARGE_OBJECT_RATIO,
-                         high_conf: float = HIGH_CONFIDENCE) -> DataFrame:
+                         high_conf: float = HIGH_CONFIDENCE,
+                         columns: Sequence[str] = WAREHOUSE_COLUMNS) -> DataFrame:
     """Staged rows to warehouse rows: clean, dedup by first arrival, normalise, type, add features.
 
-    ``order`` names the arrival-order columns (they are dropped from the result).
+    ``order`` names the arrival-order columns (they are dropped from the
+    result).  ``columns`` narrows the output to the warehouse columns a
+    consumer reads; only the staged columns those need (plus the rule and key
+    columns) are read, so a report scans a third of the table, not all of it.
     """
-    typed = coerce_staged(staged.select(*STAGED_COLUMNS, *[c for c in order if c not in STAGED_COLUMNS]))
+    src = source_columns(columns)
+    typed = coerce_staged(staged.select(*src, *[c for c in order if c not in src]))
     kept = dedup_detections(clean_rows(typed, threshold), order)
-    return shape_warehouse(kept, large_ratio, high_conf)
+    return shape_warehouse(kept, large_ratio, high_conf, columns)
 
 
 def transform_per_file(staged: DataFrame, file_col: str = "staging_file",

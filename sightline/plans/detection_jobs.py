@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import source_basename
 from sightline.operators import cleaning, profiling, reports
+from sightline.schemas import WAREHOUSE_COLUMNS
 from sightline.session import read_table
 
 STAGED = "staged_detections"
@@ -21,9 +22,27 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGED)
 
 
-def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a full load of every staging file puts in the warehouse."""
-    return cleaning.transform_detections(staged(spark, data_dir))
+def warehouse_rows(spark: SparkSession, data_dir: str, columns=WAREHOUSE_COLUMNS) -> DataFrame:
+    """The rows a full load of every staging file puts in the warehouse (only ``columns``)."""
+    return cleaning.transform_detections(staged(spark, data_dir), columns=columns)
+
+
+# Warehouse columns each report reads.
+REPORT_COLUMNS = {
+    "objects_per_class": ["detection_id", "class_id", "class_name"],
+    "people_per_video": ["class_name", "source_type", "source_id"],
+    "mean_area_per_class": ["class_name", "area_pixels", "bbox_area_ratio"],
+    "colors_per_class": ["class_name", "dominant_color_name"],
+    "objects_per_window": ["source_id", "source_type", "time_window_10s"],
+    "detections_per_class": ["class_name"],
+    "class_time_profile": ["source_type", "time_window_10s", "class_name", "detection_id", "source_id"],
+    "load_manifest": ["time_window_10s"],
+    "detection_summary": ["class_name", "source_type", "confidence", "frame_number"],
+}
+
+
+def report_input(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    return warehouse_rows(spark, data_dir, REPORT_COLUMNS[report])
 
 
 def run_transform_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +52,7 @@ def run_transform_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_color_share_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw staging rows to the colour share per class in one job, without writing the table."""
-    return reports.colors_per_class(warehouse_rows(spark, data_dir))
+    return reports.colors_per_class(report_input(spark, data_dir, "colors_per_class"))
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,45 +61,47 @@ def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_objects_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.objects_per_class(warehouse_rows(spark, data_dir))
+    return reports.objects_per_class(report_input(spark, data_dir, "objects_per_class"))
 
 
 def run_people_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.people_per_video(warehouse_rows(spark, data_dir))
+    return reports.people_per_video(report_input(spark, data_dir, "people_per_video"))
 
 
 def run_mean_area_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.mean_area_per_class(warehouse_rows(spark, data_dir))
+    return reports.mean_area_per_class(report_input(spark, data_dir, "mean_area_per_class"))
 
 
 def run_colors_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.colors_per_class(warehouse_rows(spark, data_dir))
+    return reports.colors_per_class(report_input(spark, data_dir, "colors_per_class"))
 
 
 def run_objects_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.objects_per_window(warehouse_rows(spark, data_dir))
+    return reports.objects_per_window(report_input(spark, data_dir, "objects_per_window"))
 
 
 def run_detections_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.detections_per_class(warehouse_rows(spark, data_dir))
+    return reports.detections_per_class(report_input(spark, data_dir, "detections_per_class"))
 
 
 def run_class_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.class_time_profile(warehouse_rows(spark, data_dir))
+    return reports.class_time_profile(report_input(spark, data_dir, "class_time_profile"))
 
 
 def run_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.load_manifest(warehouse_rows(spark, data_dir))
+    return reports.load_manifest(report_input(spark, data_dir, "load_manifest"))
 
 
 def run_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.detection_summary(warehouse_rows(spark, data_dir))
+    return reports.detection_summary(report_input(spark, data_dir, "detection_summary"))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five warehouse reports over one load, as one long table (report, row as JSON)."""
-    table = warehouse_rows(spark, data_dir)
-    return reports.reports_as_rows(reports.run_reports(table))
+    five = ["objects_per_class", "people_per_video", "mean_area_per_class", "colors_per_class",
+            "objects_per_window"]
+    cols = sorted({c for r in five for c in REPORT_COLUMNS[r]})
+    return reports.reports_as_rows(reports.run_reports(warehouse_rows(spark, data_dir, cols)))
 
 
 def run_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
