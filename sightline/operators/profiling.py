@@ -222,8 +222,36 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width histogram per column, every bin listed (empty bins with count 0)."""
+def auto_bins(df: DataFrame, col: str) -> int:
+    """Bin count for a column: the larger of Sturges' and Freedman-Diaconis' counts (numpy's 'auto').
+
+    One aggregate (count, range, exact quartiles) is fetched; the count is a number, not data.
+    """
+    st = (df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+          .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+               F.percentile("x", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first())
+    n = st["n"]
+    if not n or st["hi"] == st["lo"]:
+        return 1
+    sturges = math.ceil(math.log2(n)) + 1
+    iqr = st["q"][1] - st["q"][0]
+    if iqr <= 0:
+        return sturges
+    fd = math.ceil((st["hi"] - st["lo"]) / (2.0 * iqr * n ** (-1.0 / 3.0)))
+    return max(sturges, fd)
+
+
+def histogram(df: DataFrame, cols: Sequence[str], bins: int | None = 10) -> DataFrame:
+    """Equal-width histogram per column, every bin listed (empty bins with count 0).
+
+    ``bins=None`` picks the count per column with :func:`auto_bins`.
+    """
+    if bins is None:
+        parts = [histogram(df, [c], auto_bins(df, c)) for c in cols]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     long = _long_form(df, cols, "double").where(F.col("value").isNotNull())
     rng = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     counts = (long.join(rng, "column")

@@ -155,3 +155,31 @@ def test_skewness_correction(spark):
     const = spark.createDataFrame([(3,), (3,), (3,)], "v int")
     assert profiling.column_skewness(const, ["v"]).first().skew is None
     assert profiling.correlation_matrix(const.withColumn("w", F.col("v")), ["v", "w"]).first().corr is None
+
+
+def test_report_variants(spark):
+    df = _staged(spark, [{"x_min": 0}, {"x_min": 20, "x_max": 30, "source_type": "image", "source_id": "a.jpg",
+                                        "dominant_color_name": "red"}])
+    table = cleaning.transform_detections(df)
+    assert reports.people_per_video(table).count() == 1
+    assert reports.people_per_video(table, source_type=None).count() == 2
+    assert reports.mean_area_per_class(table, pixels_only=True).columns == ["class_name", "pixels_avg_area"]
+    assert "pct_per_class_and_color" not in reports.colors_per_class(table, with_share=False).columns
+
+
+def test_class_lookups(spark):
+    from sightline.operators.detections import class_ids, class_names
+    classes = spark.createDataFrame([(0, "person"), (2, "car"), (9, "car")], "class_id int, class_name string")
+    ids = spark.createDataFrame([(0,), (5,)], "class_id int")
+    assert sorted(tuple(r) for r in class_names(ids, classes).collect()) == [(0, "person"), (5, "5")]
+    names = spark.createDataFrame([("car",), ("boat",)], "class_name string")
+    assert sorted(tuple(r) for r in class_ids(names, classes).collect()) == [("boat", 0), ("car", 2)]
+
+
+def test_auto_bins(spark):
+    import numpy as np
+    vals = [float(x) for x in np.random.default_rng(1).normal(50, 10, 500)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    assert profiling.auto_bins(df, "x") == len(np.histogram_bin_edges(vals, bins="auto")) - 1
+    h = profiling.histogram(df, ["x"], bins=None)
+    assert h.agg(F.sum("count")).first()[0] == 500
