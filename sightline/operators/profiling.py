@@ -130,10 +130,11 @@ def value_counts(df: DataFrame, cols=None) -> DataFrame:
     cols = _text(df, cols)
     counts = (_long_form(df, cols, "string").where(F.col("value").isNotNull())
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
-    # The window runs over the aggregated (column, value) rows only.
-    total = F.sum("count").over(Window.partitionBy("column"))
-    return counts.select("column", "value", F.col("count").cast("long"),
-                         (F.col("count") / total).alias("share"))
+    # Column totals are one row per column (bounded by the schema), joined back by broadcast;
+    # a window by column would put every distinct value of a column in one task.
+    totals = counts.groupBy("column").agg(F.sum("count").alias("_total"))
+    return counts.join(F.broadcast(totals), "column").select(
+        "column", "value", F.col("count").cast("long"), (F.col("count") / F.col("_total")).alias("share"))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
