@@ -71,7 +71,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would), once per context.
 
     Jobs with Arrow-batched Python passes pickle functions by reference to
-    this package; executors need it on their path.
+    this package; executors need it on their path.  Call it before building
+    the pass: a Python function takes the list of shipped files when it is
+    wrapped, not when it runs.
     """
     import os
     import tempfile
