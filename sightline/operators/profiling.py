@@ -59,6 +59,38 @@ def _long_form(df: DataFrame, cols: Sequence[str], cast: str, keys: Sequence[str
             .select(*keys, "s.column", "s.value"))
 
 
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                    value: str = "value") -> DataFrame:
+    """Exact quantiles by linear interpolation at rank (n-1)p, per group of ``keys``.
+
+    Values are first counted per distinct value (partially aggregated per
+    task); a window sorted by value gives each distinct value its rank range,
+    and the values at the two ranks around (n-1)p are interpolated.  The sort
+    spills to disk, so a group with many distinct values needs no more memory
+    than a sort, unlike an in-memory percentile map.  Returns ``keys``, ``n``
+    and one column ``q0, q1, ...`` per probability.
+    """
+    v = F.col(value)
+    counts = long.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    n = F.sum("_c").over(Window.partitionBy(*keys))
+    ranked = ranked.withColumn("_n", n)
+    aggs = [F.first("_n").alias("n")]
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        lo_k, hi_k = F.floor(pos), F.ceil(pos)
+        at_lo = (F.col("_lo") <= lo_k) & (lo_k < F.col("_hi"))
+        at_hi = (F.col("_lo") <= hi_k) & (hi_k < F.col("_hi"))
+        ranked = ranked.withColumn(f"_f{i}", pos - lo_k)
+        aggs += [F.max(F.when(at_lo, F.col("_v"))).alias(f"_a{i}"), F.max(F.when(at_hi, F.col("_v"))).alias(f"_b{i}"),
+                 F.first(f"_f{i}").alias(f"_w{i}")]
+    g = ranked.groupBy(*keys).agg(*aggs)
+    outs = [(F.col(f"_a{i}") + (F.col(f"_b{i}") - F.col(f"_a{i}")) * F.col(f"_w{i}")).alias(f"q{i}")
+            for i in range(len(probs))]
+    return g.select(*keys, F.col("n").cast("long"), *outs)
+
+
 def table_info(df: DataFrame) -> DataFrame:
     """Per column: its type name, non-null count, and the table's row and column counts."""
     fields = df.schema.fields
@@ -76,20 +108,22 @@ def table_info(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact (linear interpolation at position (n-1)p); the exact
-    percentile keeps one entry per distinct value and group.
+    Quartiles are exact (linear interpolation at position (n-1)p), computed
+    with :func:`exact_quantiles`; moments come from one grouped aggregation.
     """
     cols = _numeric(df, cols)
     long = _long_form(df, cols, "double")
-    return (long.groupBy("column").agg(
+    moments = long.groupBy("column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("value").alias("max"))
-        .select("column", F.col("count").cast("long"), "mean", "std", "min",
-                F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
+    q = exact_quantiles(long, ["column"], [0.25, 0.5, 0.75]).drop("n")
+    # One row per column on each side; a column with no value has no quantile row.
+    return (moments.join(q, "column", "left")
+            .select("column", F.col("count").cast("long"), "mean", "std", "min",
+                    F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
 
 
 def describe_categorical(df: DataFrame, cols=None) -> DataFrame:
@@ -163,11 +197,12 @@ def column_skewness(df: DataFrame, cols=None) -> DataFrame:
 
 
 def _quartile_stats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (long.where(F.col("value").isNotNull()).groupBy(*keys).agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.avg("value").alias("mean"))
-        .select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                F.col("q")[2].alias("q3"), "mean")
+    q = exact_quantiles(long, keys, [0.25, 0.5, 0.75])
+    means = long.where(F.col("value").isNotNull()).groupBy(*keys).agg(F.avg("value").alias("mean"))
+    cond = [q[k].eqNullSafe(means[k]) for k in keys]
+    joined = q.join(means, cond).select(*[q[k] for k in keys], "q0", "q1", "q2", "mean")
+    return (joined.select(*keys, F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                          F.col("q2").alias("q3"), "mean")
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr"))
         .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr")))
@@ -367,9 +402,13 @@ def pair_density(df: DataFrame, group: str, x: str, y: str, bins: int = 10,
 
 def impute_median(df: DataFrame, numeric: Sequence[str], text: Sequence[str],
                   fill_text: str = "Unknown") -> DataFrame:
-    """Nulls in numeric columns become the column median (as double); nulls in text columns a constant."""
-    med = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-    repl = {c: F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double")) for c in numeric}
+    """Nulls in numeric columns become the column median (as double); nulls in text columns a constant.
+
+    The medians are one number per column, fetched once and used as literals.
+    """
+    long = _long_form(df, list(numeric), "double")
+    med = {r["column"]: r["q0"] for r in exact_quantiles(long, ["column"], [0.5]).collect()}
+    repl = {c: F.coalesce(F.col(c).cast("double"), F.lit(med.get(c)).cast("double")) for c in numeric}
     repl.update({c: F.coalesce(F.col(c), F.lit(fill_text)) for c in text})
     return df.withColumns(repl)
 

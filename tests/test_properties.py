@@ -85,3 +85,24 @@ def test_second_load_adds_nothing(spark, tmp_path_factory, rows):
     wh.append_new(batch)
     assert rows_of(wh.read()) == first
     assert len(first) == batch.count()
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=-3, max_value=6).map(float),
+                                 st.floats(min_value=-1e6, max_value=1e6)), min_size=0, max_size=30))
+def test_exact_quantiles_match_linear_interpolation(spark, values):
+    import numpy as np
+
+    from sightline.operators.profiling import exact_quantiles
+
+    df = spark.createDataFrame([("g", v) for v in values], "column string, value double")
+    got = exact_quantiles(df, ["column"], [0.0, 0.25, 0.5, 0.75, 1.0]).collect()
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == []
+        return
+    want = np.percentile(np.array(present), [0, 25, 50, 75, 100], method="linear")
+    r = got[0]
+    assert r.n == len(present)
+    for i, w in enumerate(want):
+        assert math.isclose(r[f"q{i}"], w, rel_tol=1e-9, abs_tol=1e-6)
