@@ -23,6 +23,16 @@ def detection_id(source_id="source_id", frame_number="frame_number") -> Column:
     return F.concat(_c(source_id), F.lit("_"), _c(frame_number).cast("string"))
 
 
+def object_id(key=("source_type", "source_id", "frame_number", "class_id", "x_min", "y_min", "x_max",
+                    "y_max")) -> Column:
+    """A per-object identifier: a 64-bit hash of the object key (source, frame, class and box).
+
+    ``detection_id`` names a frame, so a repeat-safe load keyed on it drops
+    new objects of a frame already stored; keying on this id instead keeps them.
+    """
+    return F.xxhash64(*[F.col(c) for c in key])
+
+
 def source_basename(path) -> Column:
     """Text after the last backslash if there is one, else after the last slash, else the whole value."""
     p = _c(path)

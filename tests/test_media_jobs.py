@@ -188,3 +188,14 @@ def test_unknown_mode_is_an_error(spark, data_dir):
     frames, raw, classes = wj._media(spark, data_dir)
     with pytest.raises(ValueError):
         wj.classify_media(frames, raw, classes, mode="thermal")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_backfill_equals_file_by_file_load(spark, folder, tmp_path):
+    from sightline.sources.warehouse import Warehouse
+    d = os.path.join(data_root(), folder)
+    staged = spark.read.parquet(f"{d}/staged_detections.parquet")
+    one_pass = wj.backfill_files(staged, Warehouse(spark, str(tmp_path / "a"), table=f"bf_{folder.replace('.', '')}",
+                                                   database_location=str(tmp_path / "db")))
+    con = duck_with_tables(d, TABLES)
+    assert_same(one_pass, con, sql.statement("load_new_detections"))
