@@ -183,3 +183,25 @@ def test_auto_bins(spark):
     assert profiling.auto_bins(df, "x") == len(np.histogram_bin_edges(vals, bins="auto")) - 1
     h = profiling.histogram(df, ["x"], bins=None)
     assert h.agg(F.sum("count")).first()[0] == 500
+
+
+def test_staging_by_name_reads_drifted_headers(spark, tmp_path):
+    from sightline.schemas import STAGED_COLUMNS
+    from sightline.sources.staging import read_staging, read_staging_by_name
+
+    # Two staging files made up for this test: one in file order, one reordered with padded names.
+    a = tmp_path / "detections_20240101_000000.csv"
+    b = tmp_path / "detections_20240102_000000.csv"
+    vals = {c: "" for c in STAGED_COLUMNS}
+    vals.update(detection_id="clip_0", source_type="video", source_id="clip", frame_number="0", class_id="0",
+                class_name="person", confidence="0.9", x_min="0", y_min="0", x_max="10", y_max="10",
+                ingestion_date="2024-01-01")
+    a.write_text(",".join(STAGED_COLUMNS) + "\n" + ",".join(vals[c] for c in STAGED_COLUMNS) + "\n")
+    rev = list(reversed(STAGED_COLUMNS))
+    b.write_text(",".join(f" {c} " for c in rev) + "\n" + ",".join(vals[c] for c in rev) + "\n")
+    got = read_staging_by_name(spark, str(tmp_path)).orderBy("staging_file").collect()
+    assert [r.staging_file for r in got] == [a.name, b.name]
+    for r in got:
+        assert (r.detection_id, r.class_name, r.x_max, r.ingestion_date) == ("clip_0", "person", "10", "2024-01-01")
+    with pytest.raises(Exception):
+        read_staging(spark, str(tmp_path)).collect()
