@@ -33,6 +33,16 @@ def object_id(key=("source_type", "source_id", "frame_number", "class_id", "x_mi
     return F.xxhash64(*[F.col(c) for c in key])
 
 
+def frame_time(frame_number="frame_number", fps: float = 30.0, supplied=None) -> Column:
+    """Seconds since the source opened: a supplied time when present, else ``frame_number / fps``.
+
+    Using frame position instead of the wall clock makes 10-second buckets
+    independent of how fast the frames were processed.
+    """
+    derived = _c(frame_number).cast("double") / F.lit(float(fps))
+    return derived if supplied is None else F.coalesce(_c(supplied).cast("double"), derived)
+
+
 def source_basename(path) -> Column:
     """Text after the last backslash if there is one, else after the last slash, else the whole value."""
     p = _c(path)

@@ -21,7 +21,8 @@ from sightline.functions.text import round_half_up
 from sightline.operators.cleaning import null_counts, null_summary  # re-exported profiles
 
 __all__ = [
-    "approx_distinct_counts", "approx_quartiles", "box_stats", "column_skewness", "correlation_matrix",
+    "approx_distinct_counts", "approx_quartiles", "auto_bins", "box_stats", "density_by_group",
+    "exact_quantiles", "column_skewness", "correlation_matrix",
     "counts_by_label", "crosstab", "density", "describe_categorical", "describe_numeric",
     "distinct_counts", "distinct_values", "duplicate_count", "faceted_means", "group_means", "head_tail",
     "histogram", "impute_median", "null_counts", "null_summary", "one_hot", "pair_density",
@@ -302,33 +303,45 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int | None = 10) -> Data
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density on an even grid of ``points`` from min to max; Scott-style bandwidth.
+def density_by_group(df: DataFrame, group: str | None, col: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density per group on an even grid of ``points`` from the group's min to max.
 
-    ``h = s * n^(-1/5)``.  Values are first counted per distinct value; each
-    distinct value then adds its weighted kernel to every grid point, summed
-    with a partial aggregation per task.  The grid size is a parameter, not
-    data-dependent.
+    Bandwidth ``h = s * n^(-1/5)`` per group.  One job: values are counted per
+    (group, distinct value), each group's statistics (one row per group) are
+    joined back, and every distinct value adds its weighted kernel to each
+    grid point, summed with a partial aggregation per task.  The grid size is
+    a parameter, not data-dependent.  Groups with fewer than two distinct
+    values (no spread) give no rows.
     """
+    # Without a group, every value belongs to one constant group whose statistics are a single
+    # row, joined by broadcast (a one-row side: no shuffle of the values).
+    keys = [group] if group else ["_all"]
     x = F.col(col).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"),
-                  F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    spark = df.sparkSession
-    schema = "grid_index int, x double, density double"
-    n, s, lo, hi = st["n"], st["s"], st["lo"], st["hi"]
-    if not n or s is None or s == 0:
-        return spark.createDataFrame([], schema)
-    h = s * n ** (-1.0 / 5.0)
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    weights = vals.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    g = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("g")
-    grid_x = F.lit(lo) + F.col("g") * F.lit(step)
-    contrib = F.col("w") * F.exp(-F.pow(grid_x - F.col("x"), 2) / F.lit(2.0 * h * h))
-    return (weights.select("x", "w", g).groupBy("g").agg(F.sum(contrib).alias("k"))
-            .select(F.col("g").cast("int").alias("grid_index"), grid_x.alias("x"),
-                    (F.col("k") * F.lit(norm)).alias("density")))
+    base = df if group else df.withColumn("_all", F.lit(0))
+    vals = base.select(*keys, x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    st = (vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
+                                  F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+          .where(F.col("_s") > 0)
+          .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+          .withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(max(points - 1, 1))))
+          .withColumn("_norm", F.lit(1.0) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))))
+    weights = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_w"))
+    k = keys[0]
+    w, t = weights.alias("w"), (st if group else F.broadcast(st)).alias("t")
+    joined = w.join(t, F.col(f"w.{k}").eqNullSafe(F.col(f"t.{k}"))).select(
+        F.col(f"w.{k}").alias(k), "_x", "_w", "_h", "_lo", "_step", "_norm")
+    g = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
+    grid_x = F.col("_lo") + F.col("grid_index") * F.col("_step")
+    contrib = F.col("_w") * F.exp(-F.pow(grid_x - F.col("_x"), 2) / (F.lit(2.0) * F.col("_h") * F.col("_h")))
+    return (joined.select(*keys, "_x", "_w", "_h", "_lo", "_step", "_norm", g)
+            .groupBy(*keys, "grid_index")
+            .agg(F.first(grid_x).alias("x"), (F.sum(contrib) * F.first("_norm")).alias("density"))
+            .select(*([group] if group else []), F.col("grid_index").cast("int"), "x", "density"))
+
+
+def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of one column on an even grid of ``points`` from min to max."""
+    return density_by_group(df, None, col, points)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -362,10 +375,12 @@ def group_means(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(group).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
 
 
-def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Counts per (a, b) pair, rows with a null in either excluded."""
-    return (df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-            .groupBy(a, b).agg(F.count(F.lit(1)).alias("count")))
+def crosstab(df: DataFrame, a: str, b: str, pivot: bool = False) -> DataFrame:
+    """Counts per (a, b) pair, rows with a null in either excluded; ``pivot`` gives one column per b value."""
+    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    if pivot:
+        return rows.groupBy(a).pivot(b).agg(F.count(F.lit(1))).na.fill(0)
+    return rows.groupBy(a, b).agg(F.count(F.lit(1)).alias("count"))
 
 
 def faceted_means(df: DataFrame, keys: Sequence[str], measure: str, z: float = 1.96) -> DataFrame:

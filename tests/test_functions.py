@@ -205,3 +205,38 @@ def test_staging_by_name_reads_drifted_headers(spark, tmp_path):
         assert (r.detection_id, r.class_name, r.x_max, r.ingestion_date) == ("clip_0", "person", "10", "2024-01-01")
     with pytest.raises(Exception):
         read_staging(spark, str(tmp_path)).collect()
+
+
+def test_frame_time_and_default_zone(spark):
+    from sightline.functions.text import frame_time
+    from sightline.operators.zones import default_zone
+    df = spark.createDataFrame([(30, None), (45, 2.5)], "frame_number int, t double")
+    assert [r[0] for r in df.select(frame_time("frame_number", 30.0, "t")).collect()] == [1.0, 2.5]
+    verts = default_zone(480)
+    pts = spark.createDataFrame([(300, 70), (300, 69)], "x int, y int").withColumn(
+        "v", F.array(*[F.struct(F.lit(v["x"]).alias("x"), F.lit(v["y"]).alias("y")) for v in verts]))
+    assert [r[0] for r in pts.select(point_in_polygon("x", "y", "v")).collect()] == [True, False]
+
+
+def test_load_modes(spark, tmp_path):
+    from sightline.plans.warehouse_jobs import load_detections
+    wh = Warehouse(spark, str(tmp_path / "t"), database="mode_db", table="modes",
+                   database_location=str(tmp_path / "db"))
+    rows = cleaning.transform_detections(_staged(spark, [{"detection_id": "a_1"}, {"detection_id": "b_1", "x_min": 1}]))
+    out = load_detections(rows, wh, "overwrite")
+    assert set(out) == set(reports.REPORTS) and wh.read().count() == 2
+    load_detections(rows.limit(0), wh, "overwrite")
+    assert wh.read().count() == 2
+    load_detections(rows, wh, "append_new")
+    assert wh.read().count() == 2
+    with pytest.raises(ValueError):
+        load_detections(rows, wh, "merge")
+
+
+def test_density_by_group_and_pivot(spark):
+    df = spark.createDataFrame([("a", 1.0, "x"), ("a", 2.0, "y"), ("a", 4.0, "x"), ("b", 3.0, "x"),
+                                ("b", 5.0, "x")], "g string, v double, k string")
+    d = profiling.density_by_group(df, "g", "v", points=5)
+    assert sorted({r.g for r in d.collect()}) == ["a", "b"] and d.count() == 10
+    p = profiling.crosstab(df, "g", "k", pivot=True).orderBy("g").collect()
+    assert [(r.g, r.x, r.y) for r in p] == [("a", 2, 1), ("b", 2, 0)]
