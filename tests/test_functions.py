@@ -240,3 +240,20 @@ def test_density_by_group_and_pivot(spark):
     assert sorted({r.g for r in d.collect()}) == ["a", "b"] and d.count() == 10
     p = profiling.crosstab(df, "g", "k", pivot=True).orderBy("g").collect()
     assert [(r.g, r.x, r.y) for r in p] == [("a", 2, 1), ("b", 2, 0)]
+
+
+def test_partitioned_warehouse(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "t"), database="part_db", table="by_type",
+                   database_location=str(tmp_path / "db"), partition_by=["source_type"]).create()
+    rows = cleaning.transform_detections(_staged(spark, [
+        {"detection_id": "a_1"}, {"detection_id": "b_1", "x_min": 1, "source_type": "image", "source_id": "b.jpg"}]))
+    wh.overwrite(rows)
+    assert sorted(tuple(r) for r in wh.read().select(*rows.columns).collect()) == sorted(tuple(r) for r in rows.collect())
+    wh.append_new(rows)
+    assert wh.read().count() == 2
+    assert sorted(p.name for p in (tmp_path / "t").iterdir() if p.name.startswith("source_type=")) == \
+        ["source_type=image", "source_type=video"]
+    wh.clear()
+    assert wh.read().count() == 0
+    with pytest.raises(ValueError):
+        Warehouse(spark, str(tmp_path / "u"), partition_by=["time_window_10s"])

@@ -165,7 +165,7 @@ def test_union_batches_counts(spark, data_dir):
 
 def test_classify_media_round_trips_staging_file(spark, data_dir):
     from sightline.operators.detections import classify_frames
-    frames, raw, classes = wj._media(spark, data_dir)
+    frames, raw, classes = wj.media_tables(spark, data_dir)
     direct = classify_frames(frames, raw, classes)
     got = wj.run_classify_media(spark, data_dir)
     assert got.columns == direct.columns
@@ -176,7 +176,7 @@ def test_classify_media_round_trips_staging_file(spark, data_dir):
 def test_media_to_warehouse_is_transform_of_run(spark, data_dir):
     from sightline.operators import cleaning
     from sightline.operators.detections import classify_frames
-    frames, raw, classes = wj._media(spark, data_dir)
+    frames, raw, classes = wj.media_tables(spark, data_dir)
     rows = classify_frames(frames, raw, classes, keep_order=True)
     want = cleaning.transform_detections(rows, order=["frame_id", "pos"])
     got = wj.run_media_to_warehouse(spark, data_dir)
@@ -185,7 +185,7 @@ def test_media_to_warehouse_is_transform_of_run(spark, data_dir):
 
 
 def test_unknown_mode_is_an_error(spark, data_dir):
-    frames, raw, classes = wj._media(spark, data_dir)
+    frames, raw, classes = wj.media_tables(spark, data_dir)
     with pytest.raises(ValueError):
         wj.classify_media(frames, raw, classes, mode="thermal")
 
