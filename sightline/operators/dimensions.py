@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a dimension may have to be shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
+# Largest estimated size of a dimension shipped whole to every task.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own size estimate of a DataFrame's optimized plan (from file sizes; no job runs).
 
-    The count is a cheap job over a dimension table; beyond the bound the join
-    falls back to whatever the planner picks (a shuffled hash or sort-merge join).
+    For a filtered or projected scan the estimate is an upper bound, so a
+    check against it never admits a side larger than the bound.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+
+    Beyond the bound the join falls back to whatever the planner picks (a
+    shuffled hash or sort-merge join, with adaptive skew handling).
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

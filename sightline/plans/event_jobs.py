@@ -44,12 +44,20 @@ def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_tab
     if ledger_out.rstrip("/") == ledger_path.rstrip("/"):
         raise ValueError("write the advanced ledger to a new path, not over the one being read")
     log, ledger = events_io.read_log_and_ledger(spark, log_path, ledger_path, fmt, ledger_fmt)
+    # Each step leaves a marker in work_dir, so a run restarted with the same work_dir after a
+    # failure resumes where it stopped and never appends the same events twice.
     raw_path = f"{work_dir}/loaded_raw"
-    ev.events_to_load(log, ledger).write.mode("overwrite").parquet(raw_path)
+    if not events_io.is_done(spark, f"{work_dir}/_decided"):
+        ev.events_to_load(log, ledger).write.mode("overwrite").parquet(raw_path)
+        events_io.mark_done(spark, f"{work_dir}/_decided")
     loaded_raw = spark.read.parquet(raw_path)
     events_io.create_events_table(spark, events_table, events_location)
-    events_io.append_events(spark, ev.normalize_event_paths(loaded_raw), events_table)
-    ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").format(ledger_fmt).save(ledger_out)
+    if not events_io.is_done(spark, f"{work_dir}/_appended"):
+        events_io.append_events(spark, ev.normalize_event_paths(loaded_raw), events_table)
+        events_io.mark_done(spark, f"{work_dir}/_appended")
+    if not events_io.is_done(spark, f"{work_dir}/_ledger"):
+        ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").format(ledger_fmt).save(ledger_out)
+        events_io.mark_done(spark, f"{work_dir}/_ledger")
     return ev.normalize_event_paths(loaded_raw)
 
 

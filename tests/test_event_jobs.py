@@ -53,3 +53,21 @@ def test_loader_on_csv_files(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.sync_events(spark, str(tmp_path / "none"), missing, table, str(tmp_path / "table"),
                          str(tmp_path / "ledger3"), str(tmp_path / "w3"))
+
+
+def test_loader_rerun_with_same_work_dir_appends_once(spark, tmp_path):
+    from sightline.schemas import EVENT_SCHEMA
+    from sightline.sources import events_io
+
+    # Events made up for this test.
+    rows = [("EDGE-9", "laptop", "capturas\\\\a.jpg", "Hall", "NIVEL ALTO", "10/2/2024 4:19"),
+            ("EDGE-9", "celular", "capturas\\\\b.jpg", "Hall", "NIVEL ALTO", "10/2/2024 4:20")]
+    log = str(tmp_path / "log")
+    events_io.write_events_csv(spark.createDataFrame(rows, EVENT_SCHEMA), log, mode="overwrite")
+    table = "rerun_test.events_csv"
+    args = (spark, log, str(tmp_path / "no_ledger"), table, str(tmp_path / "table"), str(tmp_path / "ledger"),
+            str(tmp_path / "work"))
+    jobs.sync_events(*args)
+    jobs.sync_events(*args)  # a restarted run with the same work folder
+    assert spark.table(table).count() == 2
+    assert spark.read.parquet(str(tmp_path / "ledger")).count() == 2
