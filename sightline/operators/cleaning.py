@@ -323,3 +323,22 @@ def null_summary(df: DataFrame) -> DataFrame:
         nulls.alias("null_cells"),
         total.alias("total_cells"),
         F.when(total > 0, F.lit(100.0) * nulls / total).otherwise(F.lit(0.0)).alias("null_pct"))
+
+
+def staging_lag(staged: DataFrame, file_col: str = "staging_file") -> DataFrame:
+    """Per staging run: when it was written (from its name), the run dates it carries, and the lag.
+
+    A run file is named ``detections_<yyyyMMdd_HHmmss>.csv``; ``lag_days`` is
+    the days between the newest run date of its rows and the day the file was
+    written, so a run staged again or written late stands out.  Names that do
+    not carry a stamp give a null write time.
+    """
+    stamp = F.regexp_extract(F.col(file_col), r"(\d{8}_\d{6})", 1)
+    written = F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss")).cast("timestamp_ntz")
+    day = F.trim(F.col("ingestion_date").cast("string")).try_cast("date")
+    g = staged.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(day).alias("first_run_date"), F.max(day).alias("last_run_date"),
+        F.first(written).alias("written_at"))
+    return g.select(F.col(file_col).alias("staging_file"), "written_at", "rows", "first_run_date",
+                    "last_run_date",
+                    F.datediff(F.to_date("written_at"), F.col("last_run_date")).alias("lag_days"))

@@ -141,3 +141,8 @@ def run_existing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = cleaning.transform_detections(df.where(F.col("staging_file") < F.lit(latest)))
     batch = cleaning.transform_detections(df.where(F.col("staging_file") == F.lit(latest)))
     return existing_ids(batch, stored)
+
+
+def run_staging_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each staging run was written relative to the run dates of its rows."""
+    return cleaning.staging_lag(staged(spark, data_dir))

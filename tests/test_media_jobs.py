@@ -199,3 +199,16 @@ def test_backfill_equals_file_by_file_load(spark, folder, tmp_path):
                                                    database_location=str(tmp_path / "db")))
     con = duck_with_tables(d, TABLES)
     assert_same(one_pass, con, sql.statement("load_new_detections"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejected_frames(spark, folder):
+    d = os.path.join(data_root(), folder)
+    assert_same(jobs.run_rejected_frames(spark, d), duck_with_tables(d, TABLES), sql.statement("rejected_frames"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_staging_lag(spark, folder):
+    from sightline.plans import detection_jobs as dj
+    d = os.path.join(data_root(), folder)
+    assert_same(dj.run_staging_lag(spark, d), duck_with_tables(d, TABLES), sql.statement("staging_lag"))
