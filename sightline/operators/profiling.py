@@ -473,12 +473,13 @@ def ranked_group_counts(df: DataFrame, a: str, b: str) -> DataFrame:
 
 def top_categories(df: DataFrame, col: str, n: int = 5) -> DataFrame:
     """The n commonest non-null values (ties: smaller value), by value, with % of all rows (1 place)."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())  # over the aggregated values only
-    ranked = (counts.withColumn("total", total).where(F.col(col).isNotNull())
-              .orderBy(F.col("count").desc(), F.col(col).asc()).limit(n))
-    return (ranked.select(col, F.col("count").cast("long"),
-                          round_half_up(F.lit(100.0) * F.col("count") / F.col("total"), 1).alias("pct"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
+    top = counts.orderBy(F.col("count").desc(), F.col(col).asc()).limit(n)  # per-task top n, then merged
+    # The denominator counts every row (nulls too): a one-row total joined by broadcast on a constant key.
+    total = df.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(0))
+    return (top.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
+            .select(col, F.col("count").cast("long"),
+                    round_half_up(F.lit(100.0) * F.col("count") / F.col("total"), 1).alias("pct"))
             .orderBy(col))
 
 
