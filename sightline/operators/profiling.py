@@ -347,27 +347,27 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are non-null.
 
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)`` with a guarded division: a
-    constant column or fewer than two rows gives null instead of an error.
+    Each row is spread into one (pair, x, y) row per unordered pair, and one
+    small grouped aggregation computes ``regr_sxy / sqrt(regr_sxx * regr_syy)``
+    per pair (partially aggregated per task; a handful of aggregate
+    expressions instead of three per pair in one giant one).  A constant
+    column or fewer than two rows gives null instead of an error.  Every
+    ordered pair is listed, mirrored from its unordered statistics.
     """
     cols = list(cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_sxy(ya, xb).alias(f"sxy_{i}_{j}"), F.regr_sxx(ya, xb).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(ya, xb).alias(f"syy_{i}_{j}")]
-    agg = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo_i, hi_j = (i, j) if i <= j else (j, i)
-            sxy, sxx, syy = (F.col(f"{k}_{lo_i}_{hi_j}") for k in ("sxy", "sxx", "syy"))
-            den = F.sqrt(sxx * syy)
-            r = F.when(den > 0, F.lit(1.0) if i == j else sxy / den)
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-    return agg.select(F.explode(F.array(*pairs)).alias("p")).select("p.col_a", "p.col_b", "p.corr")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("p")).select("p.*")
+    stats = long.groupBy("a", "b").agg(F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
+                                       F.regr_syy("x", "y").alias("syy"))
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(den > 0, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / den))
+    both = stats.select(F.explode(F.array_distinct(F.array(
+        F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("corr")),
+        F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("corr"))))).alias("m")).select("m.*")
+    grid = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    return grid.join(F.broadcast(both), ["col_a", "col_b"], "left").select("col_a", "col_b", "corr")
 
 
 def group_means(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
