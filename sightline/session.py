@@ -34,6 +34,25 @@ def build_session(master: str | None = None, app_name: str = "sightline",
     return b.getOrCreate()
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Partition settings sized to the input, for ``build_session(extra=...)``.
+
+    Scan splits of ``target_partition_bytes``; shuffle partitions so that each
+    holds about that much of the input (at least two waves of the cores), left
+    for adaptive execution to coalesce when a stage's output is smaller; skew
+    splitting above five times the median partition.  For 100 TB on 1000
+    executors of 8 cores this gives about 400,000 shuffle partitions of 256 MB.
+    """
+    shuffle = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job-written tables.
 

@@ -257,3 +257,11 @@ def test_partitioned_warehouse(spark, tmp_path):
     assert wh.read().count() == 0
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path / "u"), partition_by=["time_window_10s"])
+
+
+def test_scale_settings():
+    from sightline.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
