@@ -62,38 +62,47 @@ def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_objects_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse report: frames (distinct detection ids) containing each class."""
     return reports.objects_per_class(report_input(spark, data_dir, "objects_per_class"))
 
 
 def run_people_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse report: person sightings per video file."""
     return reports.people_per_video(report_input(spark, data_dir, "people_per_video"))
 
 
 def run_mean_area_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse report: mean box area in pixels and as a frame share per class, largest share first."""
     return reports.mean_area_per_class(report_input(spark, data_dir, "mean_area_per_class"))
 
 
 def run_colors_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse report: objects per class and dominant colour with each colour's share of its class."""
     return reports.colors_per_class(report_input(spark, data_dir, "colors_per_class"))
 
 
 def run_objects_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse report: objects per source and 10-second bucket."""
     return reports.objects_per_window(report_input(spark, data_dir, "objects_per_window"))
 
 
 def run_detections_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection rows per class name, most frequent first."""
     return reports.detections_per_class(report_input(spark, data_dir, "detections_per_class"))
 
 
 def run_class_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects, frames and sources per 10-second bucket and class over video and camera sources."""
     return reports.class_time_profile(report_input(spark, data_dir, "class_time_profile"))
 
 
 def run_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows to load per 10-second bucket and the 200-row insert batches each needs."""
     return reports.load_manifest(report_input(spark, data_dir, "load_manifest"))
 
 
 def run_detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the cleaned detections: counts, class and source lists, mean score, frames."""
     return reports.detection_summary(report_input(spark, data_dir, "detection_summary"))
 
 
@@ -106,23 +115,28 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the staged table has null cells (NaN included), how many, and their percentage."""
     return cleaning.null_summary(staged(spark, data_dir))
 
 
 def run_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null cells (NaN included) per staged column."""
     return cleaning.null_counts(staged(spark, data_dir))
 
 
 def run_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct class names of the staged rows."""
     return profiling.distinct_values(staged(spark, data_dir), "class_name")
 
 
 def run_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values of the staged id, source, class, file and colour columns."""
     cols = ["detection_id", "source_id", "class_name", "staging_file", "dominant_color_name"]
     return profiling.approx_distinct_counts(staged(spark, data_dir), cols)
 
 
 def run_approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of staged box area, area share, score and time."""
     cols = ["area_pixels", "bbox_area_ratio", "confidence", "timestamp_sec"]
     return profiling.approx_quartiles(staged(spark, data_dir), cols)
 

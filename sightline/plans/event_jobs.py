@@ -14,18 +14,22 @@ EVENTS_DB = "sightline_events"
 
 
 def run_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct violation events with how many log rows carry each."""
     return ev.dedup_events(read_table(spark, data_dir, LOG))
 
 
 def run_unsent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows the sent ledger does not hold (repeats kept)."""
     return ev.unsent_events(read_table(spark, data_dir, LOG), read_table(spark, data_dir, LEDGER))
 
 
 def run_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct event time text with its parsed timestamp."""
     return ev.event_times(read_table(spark, data_dir, LOG))
 
 
 def run_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct violation events per device, kind and calendar day."""
     return ev.daily_violations(read_table(spark, data_dir, LOG))
 
 
