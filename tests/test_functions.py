@@ -265,3 +265,31 @@ def test_scale_settings():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     small = scale_settings(10 * 1024 ** 2, cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_png_round_trip_and_filters():
+    import struct
+    import zlib
+
+    import numpy as np
+
+    from sightline.functions.images import PNG_SIGNATURE, _chunk, decode_png, encode_png, split_png_stream
+    rng = np.random.default_rng(5)
+    img = rng.integers(0, 256, size=(7, 5, 3), dtype=np.uint8)
+    png = encode_png(img.tobytes(), 5, 7)
+    assert decode_png(png) == (img.tobytes(), 5, 7)
+    assert [decode_png(p)[0] for p in split_png_stream(png + png)] == [img.tobytes()] * 2
+    # Rows filtered with Sub and Up, built by hand for this test.
+    rgb = img[:, :, ::-1].reshape(7, 15).astype(np.int32)
+    rows = []
+    for y in range(7):
+        if y % 2:
+            f, line = 2, (rgb[y] - rgb[y - 1]) % 256
+        else:
+            left = np.concatenate([np.zeros(3, dtype=np.int32), rgb[y][:-3]])
+            f, line = 1, (rgb[y] - left) % 256
+        rows.append(bytes([f]) + line.astype(np.uint8).tobytes())
+    ihdr = struct.pack(">IIBBBBB", 5, 7, 8, 2, 0, 0, 0)
+    other = PNG_SIGNATURE + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", zlib.compress(b"".join(rows))) + \
+        _chunk(b"IEND", b"")
+    assert decode_png(other) == (img.tobytes(), 5, 7)
