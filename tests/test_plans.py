@@ -58,3 +58,14 @@ def test_event_difference_is_an_equi_join(spark, data_dir):
     text = plan_text(ej.run_unsent_events(spark, data_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "LeftAnti" in text
+
+
+def test_detections_shuffle_model_output_once(spark, data_dir):
+    from sightline.plans import media_jobs as mj
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(mj.run_detect_objects(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The frame join shuffles both sides once; dropping repeated rows reuses that partitioning.
+    assert exchanges(text) == 2, text
