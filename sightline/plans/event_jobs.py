@@ -35,7 +35,7 @@ def run_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_table: str,
                 events_location: str, ledger_out: str, work_dir: str, fmt: str = "csv",
-                ledger_fmt: str = "parquet") -> DataFrame:
+                ledger_fmt: str = "parquet", database_location: str | None = None) -> DataFrame:
     """One loader run: dedup the log, skip sent events, load the rest, write the advanced ledger.
 
     The new events are written once to ``work_dir`` (cutting the lineage), then
@@ -55,7 +55,7 @@ def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_tab
         ev.events_to_load(log, ledger).write.mode("overwrite").parquet(raw_path)
         events_io.mark_done(spark, f"{work_dir}/_decided")
     loaded_raw = spark.read.parquet(raw_path)
-    events_io.create_events_table(spark, events_table, events_location)
+    events_io.create_events_table(spark, events_table, events_location, database_location)
     if not events_io.is_done(spark, f"{work_dir}/_appended"):
         events_io.append_events(spark, ev.normalize_event_paths(loaded_raw), events_table)
         events_io.mark_done(spark, f"{work_dir}/_appended")
@@ -69,7 +69,7 @@ def _run_sync(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
     run = new_run_dir(spark, "sync_events")
     table = f"{EVENTS_DB}.events_{run.rsplit('/', 1)[-1]}"
     loaded = sync_events(spark, table_path(data_dir, LOG), table_path(data_dir, LEDGER), table,
-                         f"{run}/events_table", f"{run}/ledger", run, fmt="parquet")
+                         f"{run}/events_table", f"{run}/ledger", run, fmt="parquet", database_location=f"{run}/db")
     return loaded, table, f"{run}/ledger"
 
 
@@ -88,6 +88,6 @@ def run_load_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the external delimited events table and append every log row, normalised; read it back."""
     run = new_run_dir(spark, "event_table")
     table = f"{EVENTS_DB}.events_{run.rsplit('/', 1)[-1]}"
-    events_io.create_events_table(spark, table, f"{run}/events_table")
+    events_io.create_events_table(spark, table, f"{run}/events_table", f"{run}/db")
     events_io.append_events(spark, ev.normalize_event_paths(read_table(spark, data_dir, LOG)), table)
     return spark.table(table)
