@@ -23,7 +23,8 @@ def build_session(master: str | None = None, app_name: str = "sightline",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+        # Full-size frames are about 0.9 MB each: 256 of them per Arrow batch is about 230 MB.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
