@@ -4,7 +4,8 @@ Documents with equal shingle sets are one node from the start, however many they
 band of minima are candidates.  Within a band's bucket every node is first compared with one hub, not with
 all others; only nodes that this leaves apart are compared with each other, by their packed signatures, and
 what looks similar enough is confirmed like everything else.  So a bucket of n alike nodes costs about n
-comparisons, and still no link between two groups is missed.
+comparisons, and still no link between two groups is missed: a node left apart meets the other groups part
+by part, never as pairs of rows.
 """
 
 from __future__ import annotations
@@ -30,6 +31,18 @@ MARGIN = 0.1
 BLOCK = 4096
 
 
+#: Nodes of one group whose sets a task holds at a time.
+PART = 256
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of all their members."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those (``node``, ``hub``) pairs whose whole shingle sets are similar enough.
 
@@ -53,40 +66,69 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
                     if not is_node:
                         own = found
                         continue
-                    least = min(len(own), len(found))
-                    if 100 * least < percent * max(len(own), len(found)):
-                        continue
-                    both = len(own) + len(found) - len(np.union1d(own, found))
-                    if 100 * both >= percent * (len(own) + len(found) - both):
+                    if _similar(own, found, percent):
                         links.append((node, hub))
             yield pa.RecordBatch.from_pandas(pd.DataFrame(links, columns=["node", "hub"], dtype="int64"), preserve_index=False)
 
     return dealt.mapInArrow(compare, "node long, hub long")
 
 
-def _apart(members: DataFrame, plan: Plan, least: float, most: int | None) -> DataFrame:
-    """Pairs of similar-looking nodes that share a bucket but no group yet; ``most`` for each node, or all.
+def _apart(members: DataFrame, plan: Plan, least: float) -> DataFrame:
+    """Nodes (``node``) and the parts (``group``, ``part``) of other groups in which a similar-looking node is.
 
-    A bucket beyond :data:`BLOCK` nodes is cut into blocks, and each pair of blocks is a task's work.
+    ``members`` are nodes by bucket ``key``, with their group, part and packed signature.  A bucket beyond
+    :data:`BLOCK` nodes is cut into blocks, and each pair of blocks is a task's work.
     """
-    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi").select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     rows = members.join(mixed, F.col("key") == F.col("_key")).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "label", "packed")
+    rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "group", "part", "packed")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        packed, label, node = np.array(group.packed.tolist(), np.int64).view(np.uint64), group.label.to_numpy(), group.node.to_numpy()
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        packed, group, node = np.array(bucket.packed.tolist(), np.int64).view(np.uint64), bucket.group.to_numpy(), bucket.node.to_numpy()
+        place = bucket[["group", "part"]].to_numpy()
         # The largest group is a side of its own: its nodes need no comparison among themselves.
-        names, sizes = np.unique(label, return_counts=True)
-        found = []
-        for at in np.flatnonzero(label != names[np.argmax(sizes)]):
-            others = np.flatnonzero((label != label[at]) & ((label == names[np.argmax(sizes)]) | (node > node[at])))
-            near = similarity(packed[at], packed[others], plan.size)
-            order = np.argsort(-near, kind="stable")[:most]
-            found += [(node[at], node[others[k]]) for k in order if near[k] >= least]
-        return pd.DataFrame(found, columns=["node", "hub"], dtype="int64")
+        names, sizes = np.unique(group, return_counts=True)
+        main, found = group == names[np.argmax(sizes)], [np.zeros((0, 3), np.int64)]
+        for at in np.flatnonzero(~main):
+            others = np.flatnonzero((group != group[at]) & (main | (node > node[at])))
+            near = np.unique(place[others[similarity(packed[at], packed[others], plan.size) >= least]], axis=0)
+            found.append(np.column_stack([np.full(len(near), node[at]), near]))
+        return pd.DataFrame(np.concatenate(found), columns=["node", "group", "part"])
+
+    return rows.groupBy("key", "i", "j").applyInPandas(compare, "node long, group long, part long").distinct()
+
+
+def _confirm_parts(asked: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """A link from each asking node to the first node of the asked part that is similar enough, if any is.
+
+    A part holds at most about :data:`PART` nodes; their sets are kept while the asking nodes pass by, so there
+    is one row for a node and a part and none for a pair of nodes.
+    """
+    parts = asked.select("group", "part").distinct().select(F.col("group").alias("_group"), F.col("part").alias("_part"))
+    held = nodes.join(parts, (F.col("group") == F.col("_group")) & (F.col("part") == F.col("_part")))
+    wanted = settle(held.select("group", "part", F.col("node").alias("id"), F.lit(False).alias("asks")).unionAll(asked.select("group", "part", F.col("node").alias("id"), F.lit(True).alias("asks"))), "parts")
+    texts = likely_in(texts, F.col("doc_id"), wanted.select("id").distinct())
+    dealt = wanted.join(texts, F.col("id") == F.col("doc_id")).select("group", "part", "id", "text", "asks").distinct()
+    dealt = dealt.repartition("group", "part").sortWithinPartitions("group", "part", "asks")
 
-    return rows.groupBy("key", "i", "j").applyInPandas(compare, "node long, hub long").distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sets = None, []
+        for batch in batches:
+            links = []
+            for at in range(0, len(batch), 256):
+                rows = batch.slice(at, 256)
+                found = shingle_sets(find_words(rows.column("text"), NOT_SPACE), shingle)
+                for group, part, node, asks, own in zip(*[rows.column(c).to_pylist() for c in ("group", "part", "id", "asks")], found):
+                    if (group, part) != now:
+                        now, sets = (group, part), []
+                    if not asks:
+                        sets.append((node, own))
+                    else:
+                        links += [(node, other) for other, held in sets if _similar(own, held, percent)][:1]
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(links, columns=["node", "hub"], dtype="int64"), preserve_index=False)
+
+    return dealt.mapInArrow(compare, "node long, hub long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
@@ -108,12 +150,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     shared = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select(F.col("key").alias("_key"), "hub")
     members = settle(keys.join(shared, F.col("key") == F.col("_key")).select("key", "node", "hub"), "buckets")
     links = settle(_confirm(members.where("node <> hub").select("node", "hub").distinct(), texts, shingle, percent), "links")
-    for most in (4, None):
-        groups = components(links)
-        named = members.select("key", "node").join(groups, F.col("node") == F.col("id"), "left").select("key", "node", F.coalesce("component", "node").alias("label"))
-        named = named.join(sets.select(F.col("node").alias("_node"), "packed"), F.col("node") == F.col("_node")).drop("_node")
-        more = settle(_confirm(settle(_apart(named, plan, least, most), "pairs"), texts, shingle, percent), "links")
-        links = links.unionAll(more)
+    groups = components(links)
+    sizes = groups.groupBy(F.col("component").alias("_of")).agg(F.ceil(F.count("*") / PART).alias("_parts"))
+    nodes = sets.join(groups, F.col("node") == F.col("id"), "left").select("node", F.coalesce("component", "node").alias("group"), "packed")
+    nodes = nodes.join(sizes, F.col("group") == F.col("_of"), "left").select("node", "group", F.pmod(F.xxhash64("node"), F.coalesce("_parts", F.lit(1))).alias("part"), "packed")
+    named = members.select("key", F.col("node").alias("_node")).join(nodes, F.col("node") == F.col("_node")).drop("_node")
+    asked = settle(_apart(named, plan, least), "asked")
+    links = links.unionAll(settle(_confirm_parts(asked, nodes.drop("packed"), texts, shingle, percent), "links"))
     groups = components(links).select(F.col("id").alias("_id"), "component")
 
     roots = sets.join(groups, F.col("node") == F.col("_id"), "left").select(F.col("set_id").alias("_set"), F.coalesce("component", "node").alias("component_id"))
