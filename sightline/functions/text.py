@@ -6,12 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time formats found in device logs: ISO and month-first US style.
-ISO_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-US_TIME_FORMAT = "M/d/yyyy H:mm"
+US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"  # month, day, year, hour, minute
 
 # Evidence images: '<folder>/<label>_infraccion_<yyyy-MM-dd_HH-mm-ss>.jpg'.
 EVIDENCE_FOLDER = "capturas"
-EVIDENCE_TIME_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 
 def _c(x) -> Column:
@@ -62,21 +60,20 @@ def parse_event_time(c) -> Column:
     trimming; no time zone is applied.
     """
     t = F.trim(_c(c))
-    iso = F.try_to_timestamp(t, F.lit(ISO_TIME_FORMAT))
-    us = F.try_to_timestamp(t, F.lit(US_TIME_FORMAT))
-    # Parsed under the session zone and read back in it: the wall clock is kept.
-    return F.coalesce(iso, us).cast("timestamp_ntz")
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), t)
+    us = F.when(t.rlike(US_TIME), F.regexp_replace(t, US_TIME, "$3-$1-$2 $4:$5:00"))
+    return F.coalesce(iso, us).try_cast("timestamp_ntz")
 
 
 def evidence_name(label, ts, folder: str = EVIDENCE_FOLDER) -> Column:
     """Evidence image path ``<folder>/<label>_infraccion_<yyyy-MM-dd_HH-mm-ss>.jpg``."""
     return F.concat(F.lit(folder + "/"), _c(label), F.lit("_infraccion_"),
-                    F.date_format(_c(ts), EVIDENCE_TIME_FORMAT), F.lit(".jpg"))
+                    F.translate(event_time_text(ts), " :", "_-"), F.lit(".jpg"))
 
 
 def event_time_text(ts) -> Column:
     """A timestamp written as ``yyyy-MM-dd HH:mm:ss`` event text."""
-    return F.date_format(_c(ts), ISO_TIME_FORMAT)
+    return F.substring(_c(ts).cast("string"), 1, 19)  # formatting would pass through the session zone
 
 
 def round_half_even(c, places: int = 3) -> Column:

@@ -29,8 +29,6 @@ __all__ = [
     "ranked_group_counts", "select_by_type", "table_info", "top_categories", "value_counts",
 ]
 
-MAX_ONE_HOT_LEVELS = 10_000
-
 
 def _stack(pairs: Sequence[tuple[str, Column]], name: str = "s") -> Column:
     """explode(array(struct(column name, value))) for a list of (name, expression)."""
@@ -121,20 +119,22 @@ def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     q = exact_quantiles(long, ["column"], [0.25, 0.5, 0.75]).drop("n")
-    # One row per column on each side; a column with no value has no quantile row.
-    return (moments.join(q, "column", "left")
-            .select("column", F.col("count").cast("long"), "mean", "std", "min",
+    # A column with no value has no quantile row, and an empty table no moments either.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return (names.join(moments, "column", "left").join(q, "column", "left")
+            .select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", "std", "min",
                     F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
 
 
 def describe_categorical(df: DataFrame, cols=None) -> DataFrame:
     """Count, distinct count, commonest value (ties: smallest in binary order) and its frequency."""
     cols = _text(df, cols)
-    counts = (_long_form(df, cols, "string").where(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))
+    # Nulls are counted too, so that a column without any value keeps its row.
+    counts = _long_form(df, cols, "string").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    best = F.min(F.when(known, F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))))
     return (counts.groupBy("column")
-            .agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), best.alias("b"))
+            .agg(F.sum(F.when(known, F.col("n")).otherwise(0)).alias("count"), F.count("value").alias("unique"), best.alias("b"))
             .select("column", F.col("count").cast("long"), F.col("unique").cast("long"),
                     F.col("b.v").alias("top"), (-F.col("b.neg")).cast("long").alias("freq")))
 
@@ -147,7 +147,7 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
             .select("s.column", F.col("s.value").alias("distinct")))
 
 
-def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per column (relative error ``rsd``)."""
     cols = list(cols or df.columns)
     agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(cols)])
@@ -240,9 +240,9 @@ def box_stats(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles (Greenwald-Khanna sketch, rank error about n / accuracy) and exact count."""
-    long = _long_form(df, cols, "double").where(F.col("value").isNotNull())
+    long = _long_form(df, cols, "double")
     return (long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("value").alias("n"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
         .select("column", F.col("n").cast("long"), F.col("q")[0].alias("q1"),
                 F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
@@ -428,27 +428,24 @@ def impute_median(df: DataFrame, numeric: Sequence[str], text: Sequence[str],
     return df.withColumns(repl)
 
 
-def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True,
-            max_levels: int = MAX_ONE_HOT_LEVELS) -> DataFrame:
+def one_hot(df: DataFrame, cols: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Replace categoricals by ``<column>_<value>`` indicators, dropping the first sorted level.
 
-    Levels are the bounded set of distinct non-null values, fetched once per
-    column (capped: more than ``max_levels`` levels is an error, not a
-    truncation).  A null value gives all indicators false.
+    The levels are the result's columns, so the distinct non-null values of each column are read once.
+    Column names differ by more than case: a later level whose name is taken gets a numbered suffix.
+    A null value gives all indicators false.
     """
-    levels = {}
-    for c in cols:
-        vals = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct()
-                .limit(max_levels + 1).collect()]
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
-        levels[c] = sorted(vals)
-    keep = [F.col(c) for c in df.columns if c not in cols]
-    ind = []
+    keep = [c for c in df.columns if c not in cols]
+    taken, indicators = {c.lower() for c in keep}, []
     for c in cols:
-        lv = levels[c][1:] if drop_first else levels[c]
-        ind += [F.coalesce(F.col(c) == F.lit(v), F.lit(False)).alias(f"{c}_{v}") for v in lv]
-    return df.select(*keep, *ind)
+        levels = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
+        for value in levels[1:] if drop_first else levels:
+            name, k = f"{c}_{value}", 2
+            while name.lower() in taken:
+                name, k = f"{c}_{value}_{k}", k + 1
+            taken.add(name.lower())
+            indicators.append(F.coalesce(F.col(c) == F.lit(value), F.lit(False)).alias(name))
+    return df.select(*keep, *indicators)
 
 
 def select_by_type(df: DataFrame, kind: str = "numeric") -> DataFrame:

@@ -11,7 +11,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _WAREHOUSE_REPORTS = {
-    "objects_per_class", "people_per_video", "mean_area_per_class", "colors_per_class",
+    "objects_per_class", "people_per_video", "mean_area_per_class",
     "objects_per_window", "detections_per_class", "class_time_profile", "load_manifest",
     "detection_summary",
 }
@@ -50,8 +50,6 @@ def statement(name: str) -> str:
                             "SELECT staging_file, lower(detection_id) AS detection_id,")
                    .replace("PARTITION BY source_type,", "PARTITION BY staging_file, source_type,"))
         return _with({"warehouse_by_file": by_file}, text(name))
-    if name == "color_share_slice":
-        return statement("colors_per_class")
     if name == "existing_ids":
         latest = "(SELECT max(staging_file) FROM staged_detections)"
         before = _over(text("transform_detections"), f"staging_file < {latest}")
@@ -61,5 +59,4 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
-    names = {p.stem for p in _HERE.glob("*.sql")} | {"color_share_slice"}
-    return sorted(names)
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -71,3 +71,15 @@ def test_loader_rerun_with_same_work_dir_appends_once(spark, tmp_path):
     jobs.sync_events(*args)  # a restarted run with the same work folder
     assert spark.table(table).count() == 2
     assert spark.read.parquet(str(tmp_path / "ledger")).count() == 2
+
+
+def test_event_times_ignore_the_session_zone(spark):
+    from sightline.functions.text import event_time_text, parse_event_time
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 02:30 on that day does not exist there
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00",), ("3/10/2024 2:30",), ("junk",)], "t string")
+        got = [r[0] for r in df.select(event_time_text(parse_event_time("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-10 02:30:00"] * 2 + [None]

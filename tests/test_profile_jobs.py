@@ -5,6 +5,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root, duck_with_tables
+from sightline.operators import profiling
 from sightline.plans import profile_jobs as jobs
 from sightline.plans import sql
 
@@ -33,5 +34,24 @@ def test_one_hot_levels(spark, data_dir):
     for c in jobs.SURVEY_TEXT:
         levels = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
         made = [x for x in out.columns if x.startswith(c + "_")]
-        assert made == [f"{c}_{v}" for v in levels[1:]]
+        names = []
+        for v in levels[1:]:  # names that differ in case alone cannot stand side by side
+            same = sum(n.lower() == v.lower() for n in levels[1:levels.index(v)])
+            names.append(f"{c}_{v}" + (f"_{same + 1}" if same else ""))
+        assert made == names
     assert out.count() == df.count()
+
+
+def test_one_hot_can_be_written_when_levels_differ_in_case(spark, tmp_path):
+    df = spark.createDataFrame([("Female", 1), ("FEMALE", 2), ("Male", 3), (None, 4)], "g string, g_male int")
+    out = profiling.one_hot(df, ["g"], drop_first=False)
+    out.write.parquet(str(tmp_path / "t"))
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert back.columns == ["g_male", "g_FEMALE", "g_Female_2", "g_Male_2"] and back.count() == 4
+
+
+def test_columns_without_values_keep_their_row(spark):
+    df = spark.createDataFrame([(None, None)], "a string, n double")
+    assert [tuple(r) for r in profiling.describe_categorical(df, ["a"]).collect()] == [("a", 0, 0, None, None)]
+    assert profiling.describe_numeric(df.limit(0), ["n"]).first()["count"] == 0
+    assert profiling.approx_quartiles(df, ["n"]).first()["n"] == 0
