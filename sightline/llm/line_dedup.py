@@ -70,7 +70,7 @@ def similar_lines(lines: DataFrame, most: int = 2) -> DataFrame:
     ``lines`` has ``node`` (a key of the line's text) and ``line``; repeated rows are one line.
     """
     ship_package(lines.sparkSession)
-    keyed = lines.select("node", "line", F.explode(F.array_distinct(_keys(F.col("line"), F.length("line"), most))).alias("key"))
+    keyed = lines.select("node", "line", F.explode(_keys(F.col("line"), F.length("line"), most)).alias("key"))
     shared = settle(keyed.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("n"))
                     .where("lo <> hi").select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "buckets")
     rows = likely_in(keyed, F.col("key"), shared.select("_key")).groupBy("key", "node").agg(F.first("line").alias("line"))
