@@ -15,7 +15,7 @@ from sightline.llm.frames import settle, without
 #: Kinds of text by what they hold, the first that fits; other text is prose.
 TOPICS = {
     "legal": r"(?i)licen[sc]ed? under|copyright|all rights reserved",
-    "contact": r"[\w.]+@[\w.]+\.\w",
+    "contact": r"[\w.]@[\w.]+\.\w",
     "table": r" \| \S+ \| ",
 }
 
