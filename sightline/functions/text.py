@@ -23,12 +23,13 @@ def detection_id(source_id="source_id", frame_number="frame_number") -> Column:
 
 def object_id(key=("source_type", "source_id", "frame_number", "class_id", "x_min", "y_min", "x_max",
                     "y_max")) -> Column:
-    """A per-object identifier: a 64-bit hash of the object key (source, frame, class and box).
+    """A per-object identifier: the object key (source, frame, class and box) as a JSON array.
 
+    Equal for equal keys, different for different ones, never null.
     ``detection_id`` names a frame, so a repeat-safe load keyed on it drops
     new objects of a frame already stored; keying on this id instead keeps them.
     """
-    return F.xxhash64(*[F.col(c) for c in key])
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in key]))
 
 
 def frame_time(frame_number="frame_number", fps: float = 30.0, supplied=None) -> Column:
@@ -65,6 +66,18 @@ def parse_event_time(c) -> Column:
     return F.coalesce(iso, us).try_cast("timestamp_ntz")
 
 
+def clock_instant(c) -> Column:
+    """The instant that a time without zone names in UTC, whatever the session zone (for watermarks)."""
+    since = _c(c) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds(since.cast("interval second").cast("decimal(18,6)"))
+
+
+def clock_time(c) -> Column:
+    """The time without zone that an instant shows in UTC: the inverse of :func:`clock_instant`."""
+    seconds = (F.unix_micros(_c(c)).cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def evidence_name(label, ts, folder: str = EVIDENCE_FOLDER) -> Column:
     """Evidence image path ``<folder>/<label>_infraccion_<yyyy-MM-dd_HH-mm-ss>.jpg``."""
     return F.concat(F.lit(folder + "/"), _c(label), F.lit("_infraccion_"),

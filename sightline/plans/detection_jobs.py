@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import source_basename
 from sightline.operators import cleaning, profiling, reports
+from sightline.operators.neighbours import BOX, FRAME_KEY, person_context
 from sightline.operators.warehouse_ops import existing_ids
 from sightline.schemas import WAREHOUSE_COLUMNS
 from sightline.session import read_table
@@ -156,6 +157,12 @@ def run_existing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return existing_ids(batch, stored)
 
 
+def run_person_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each detected person carries and how many objects are near them in the frame."""
+    return person_context(cleaning.transform_detections(
+        staged(spark, data_dir), columns=[*FRAME_KEY, "class_id", "class_name", *BOX]))
+
+
 def run_staging_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each staging run was written relative to the run dates of its rows."""
     return cleaning.staging_lag(staged(spark, data_dir))

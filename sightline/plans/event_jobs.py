@@ -33,6 +33,11 @@ def run_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.daily_violations(read_table(spark, data_dir, LOG))
 
 
+def run_evidence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged events whose evidence image is named wrongly or shared with another event."""
+    return ev.evidence_audit(read_table(spark, data_dir, LOG))
+
+
 def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_table: str,
                 events_location: str, ledger_out: str, work_dir: str, fmt: str = "csv",
                 ledger_fmt: str = "parquet", database_location: str | None = None) -> DataFrame:
@@ -49,7 +54,7 @@ def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_tab
         raise ValueError("write the advanced ledger to a new path, not over the one being read")
     log, ledger = events_io.read_log_and_ledger(spark, log_path, ledger_path, fmt, ledger_fmt)
     # Each step leaves a marker in work_dir, so a run restarted with the same work_dir after a
-    # failure resumes where it stopped and never appends the same events twice.
+    # failure resumes where it stopped; the append itself is repeatable, so no event is stored twice.
     raw_path = f"{work_dir}/loaded_raw"
     if not events_io.is_done(spark, f"{work_dir}/_decided"):
         ev.events_to_load(log, ledger).write.mode("overwrite").parquet(raw_path)
@@ -57,7 +62,8 @@ def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_tab
     loaded_raw = spark.read.parquet(raw_path)
     events_io.create_events_table(spark, events_table, events_location, database_location)
     if not events_io.is_done(spark, f"{work_dir}/_appended"):
-        events_io.append_events(spark, ev.normalize_event_paths(loaded_raw), events_table)
+        events_io.append_events_once(spark, ev.normalize_event_paths(loaded_raw), events_table, events_location,
+                                     work_dir)
         events_io.mark_done(spark, f"{work_dir}/_appended")
     if not events_io.is_done(spark, f"{work_dir}/_ledger"):
         ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").format(ledger_fmt).save(ledger_out)

@@ -16,6 +16,7 @@ CASES = [
     ("sync_events", jobs.run_sync_events),
     ("advance_ledger", jobs.run_advance_ledger),
     ("load_event_table", jobs.run_load_event_table),
+    ("evidence_audit", jobs.run_evidence_audit),
 ]
 
 
