@@ -9,38 +9,64 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.arrays import mix, slices, text_bytes
 from sightline.llm.edit_distance import within
-from sightline.llm.frames import likely_in, settle, with_results, without
+from sightline.llm.frames import likely_in, settle, without
 from sightline.llm.graph import components
 from sightline.session import ship_package
 
 #: Lines of a bucket that a task compares at a time.
 BLOCK = 1024
+#: Odd number whose powers weigh the characters of a line.
+BASE = 0xD6E8FEB86659FD93
 
 
-def _segment(length: Column, k: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment k of an indexed line; later segments take what is left over."""
-    small, large = F.floor(length / parts), F.pmod(length, F.lit(parts))
-    begin = small * k + F.greatest(F.lit(0), F.lit(k) - (F.lit(parts) - large))
-    return begin.cast("int"), (small + F.when(F.lit(k) >= F.lit(parts) - large, 1).otherwise(0)).cast("int")
+def _segment(length: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start (from 0) and size of segment k of indexed lines; later segments take what is left over."""
+    small, large = np.divmod(length, parts)
+    return small * k + np.maximum(0, k - (parts - large)), small + (k >= parts - large)
 
 
-def _keys(line: Column, length: Column, most: int) -> Column:
-    """Hashes of (indexed length, segment, content) under which a line is indexed or probes."""
-    parts, keys = most + 1, []
+def line_keys(lines: pa.Array, most: int) -> np.ndarray:
+    """Hashes of (indexed length, segment, content) under which each line is indexed or probes, one row a line.
+
+    Sums of weighted characters from the batch's start give the hash of any segment by one subtraction.
+    """
+    data, offsets = text_bytes(lines)
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    powers, inverse = (np.full(len(chars) + 1, x % (1 << 64), np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    np.multiply.accumulate(inverse, out=inverse)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(chars.astype(np.uint64)) * powers[:-1], dtype=np.uint64)])
+    start, stop, parts, keys = begins[:-1], begins[1:], most + 1, []
     for shorter in range(most + 1):
-        other = length - shorter
+        other = np.maximum(0, stop - start - shorter)
         for k in range(parts):
             begin, size = _segment(other, k, parts)
             # A shift beyond these leaves more edits on one side of the segment than are left for it.
-            lo = max(-k, shorter - (most - k))
-            hi = min(k, shorter + (most - k))
-            keys += [F.xxhash64(other, F.lit(k), F.substring(line, begin + shift + 1, size)) for shift in range(lo, hi + 1)]
-    return F.array(*keys)
+            for shift in range(max(-k, shorter - (most - k)), min(k, shorter + (most - k)) + 1):
+                lo = np.clip(start + begin + shift, start, stop)
+                hi = np.minimum(lo + size, stop)
+                keys.append(mix((sums[hi] - sums[lo]) * inverse[lo] + mix((other * parts + k).astype(np.uint64))))
+    return np.column_stack(keys).view(np.int64)
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """``node`` and its ``keys``; lines that repeat within a batch are taken once."""
+    for batch in batches:
+        batch = batch.take(pa.array(np.unique(batch.column("node").to_numpy(), return_index=True)[1]))
+        for lo, hi in slices(batch.column("line")):
+            part = batch.slice(lo, hi - lo)
+            keys = line_keys(part.column("line"), most)
+            offsets = pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], names=["node", "keys"])
 
 
 def _same_bucket(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -70,27 +96,29 @@ def similar_lines(lines: DataFrame, most: int = 2) -> DataFrame:
     ``lines`` has ``node`` (a key of the line's text) and ``line``; repeated rows are one line.
     """
     ship_package(lines.sparkSession)
-    keyed = lines.select("node", "line", F.explode(_keys(F.col("line"), F.length("line"), most)).alias("key"))
+    keys = settle(lines.select("node", "line").mapInArrow(lambda b: _keyed(b, most), "node long, keys array<long>"), "keys")
+    keyed = keys.select("node", F.explode("keys").alias("key"))
     shared = settle(keyed.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("n"))
                     .where("lo <> hi").select(F.col("key").alias("_key"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "buckets")
-    rows = likely_in(keyed, F.col("key"), shared.select("_key")).groupBy("key", "node").agg(F.first("line").alias("line"))
-    rows = rows.join(shared, F.col("key") == F.col("_key")).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = likely_in(keyed, F.col("key"), shared.select("_key")).distinct().join(shared, F.col("key") == F.col("_key"))
+    met = settle(met.select("key", F.col("node").alias("_node"), "blocks"), "buckets")
+    texts = likely_in(lines, F.col("node"), met.select("_node")).groupBy("node").agg(F.first("line").alias("line"))
+    rows = met.join(texts, F.col("node") == F.col("_node")).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "line")
     dealt = rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "node")
     return dealt.mapInArrow(lambda b: _same_bucket(b, most), "a long, b long").distinct()
 
 
-def _cut(batch: pa.RecordBatch, text_col: str) -> list:
-    out, left = [], []
-    for text, gone in zip(batch.column(text_col).to_pylist(), batch.column("_gone").to_pylist()):
-        if gone:
-            gone, lines = set(gone), text.split("\n")
-            kept = [x for i, x in enumerate(lines) if i not in gone]
-            text = "\n".join(kept) if any(x.strip(" \t\r\x0b\x0c") for x in kept) else ""
-        out.append(text)
-        left.append(len(gone or ()))
-    return [pa.array(out, pa.string()), pa.array(left, pa.int64())]
+def _cut(text: Column, gone: Column) -> Column:
+    """``text`` without the lines at the places in ``gone``; empty if only blank lines are left."""
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # The split text is handed on as the one element of an array, so that it is split once and not per line.
+    cut = F.transform(F.array(F.split(text, "\n")), rest)[0]
+    return F.when(gone.isNull(), text).otherwise(F.transform(F.array(cut), lambda c: F.when(F.trim(c, F.lit(" \t\r\x0b\x0c\n")) == "", "").otherwise(c))[0])
 
 
 def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32, text_col: str = "text") -> DataFrame:
@@ -105,7 +133,9 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
     Lines are known by 64-bit hashes in links and by 128 bits where equal ones are counted.
     """
     edge = F.lit(" \t\r\x0b\x0c")
-    every = (docs.select("doc_id", F.posexplode(F.split(F.col(text_col), "\n")).alias("at", "line")).withColumn("line", F.trim("line", edge)).where("line <> ''"))
+    # Trimmed before they are exploded: a column made afterwards would be trimmed again at each use.
+    trimmed = F.transform(F.split(F.col(text_col), "\n"), lambda line: F.trim(line, edge))
+    every = docs.select("doc_id", F.posexplode(trimmed).alias("at", "line")).where("line <> ''")
     spots = settle(every.select("doc_id", "at", F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")), "lines")
     long = every.where(F.length("line") >= least_chars).select(F.xxhash64("line").alias("node"), "line")
     groups = components(similar_lines(long, most)).select(F.col("id").alias("_id"), "component")
@@ -119,5 +149,7 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
     gone = met.where(F.struct("doc_id", "at") != F.col("kept")).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("at").alias("_gone"))
 
     rows = without(docs, ["n_removed_lines"])
-    cut = with_results(rows.join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc"), text_col, "_cut string, n_removed_lines long", lambda b: _cut(b, text_col))
-    return cut.select(*[F.col("_cut").alias(c) if c == text_col else F.col(f"`{c}`") for c in rows.columns], "n_removed_lines")
+    rows = rows.join(gone, F.col("doc_id") == F.col("_doc"), "left")
+    cut = _cut(F.col(f"`{text_col}`"), F.col("_gone"))
+    return rows.select(*[cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_removed_lines"],
+                       F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed_lines"))
