@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sightline.llm.frames import settle, with_results, without
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Tags that stand inside running text and neither begin nor end a block.
@@ -31,15 +31,22 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 #: Blocks that also end an open paragraph.
 CLOSE_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 #: Tags that never hold an article's text.
-ASIDE_TAGS = set("head nav aside form button select dialog menu".split())
-#: Words in classes, ids or roles of parts that are no article text.
-ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar
-navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login
-comment comments respond responses replies disqus discussion share sharing social related recommended widget pagination pager
-complementary search""".split())
+ASIDE_TAGS = set("head nav button select dialog menu".split())
+#: Whole classes, ids or roles of parts that are no article text; numbers at the end don't count.
+ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar
+navigation breadcrumb breadcrumbs cookie cookies consent gdpr popup modal overlay newsletter subscribe signup login
+comment comments respond replies disqus share sharing social related recommended widget pagination pager complementary
+ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad cookie-banner cookie-bar cookie-consent cookie-notice
+comment-form comment-list comments-area comments-section main-menu main-nav main-navigation nav-bar nav-menu post-navigation
+primary-menu site-nav site-navigation top-nav related-articles related-posts share-buttons social-links social-share
+newsletter-signup search-form widget-area""".split())
 #: These belong to the page unless they stand inside the article.
-FRAME_WORDS = {"header", "footer", "masthead", "contentinfo", "copyright"}
+FRAME_NAMES = set("header footer masthead contentinfo copyright site-header site-footer page-header page-footer".split())
+#: So do these, which as the id of a section are also its subject.
+TOPIC_NAMES = set("alert discussion notice notices responses search".split())
 
 
 class Block(NamedTuple):
@@ -48,6 +55,43 @@ class Block(NamedTuple):
     linked: int             # characters inside links
     heading: bool           # the page's or article's title
 
+    @property
+    def running(self) -> int:
+        """Characters of running text; a list of links has none."""
+        return max(0, len(self.text) - 2 * self.linked)
+
+
+def _is_aside(tag: str, attributes: str, article: bool) -> bool:
+    """Whether an element is named as a menu, advert or the like."""
+    names, ids = set(), set()
+    for kind, *value in NAMES.findall(attributes or ""):
+        (ids if kind.lower() == "id" else names).update(re.sub(r"[\d_-]+$", "", x).replace("_", "-") for x in "".join(value).lower().split())
+    # The id of a heading, or of a section of the article, is the target of links to it.
+    if tag == "section":
+        ids = set() if article else ids - TOPIC_NAMES
+    if tag not in HEADINGS:
+        names |= ids
+    return tag in ("aside", "form") or bool(names & ASIDE_NAMES) or not article and bool(names & (FRAME_NAMES | TOPIC_NAMES))
+
+
+def _without_asides(blocks: list[Block], asides: set[int], articles: set[int]) -> list[Block]:
+    """Blocks outside of ``asides``.
+
+    One that holds most of the running text is the article's own frame and stays, unless the article begins elsewhere;
+    so does one in which the article begins, if nothing else is left.
+    """
+    held: dict[int, int] = {}
+    for b in blocks:
+        for c in asides.intersection(b.chain):
+            held[c] = held.get(c, 0) + b.running
+    most = {c for c, n in held.items() if 2 * n > sum(b.running for b in blocks)}
+    rest = any(b.running and not b.heading and asides.isdisjoint(b.chain) for b in blocks)
+    if most or not rest:
+        begin = next((b for b in blocks if articles.intersection(b.chain)), None) or next((b for b in blocks if b.heading), None)
+        around = asides.intersection(begin.chain) if begin else set()
+        asides = asides - ((around & most if rest else around) or (set() if begin and rest else most))
+    return [b for b in blocks if asides.isdisjoint(b.chain)]
+
 
 def read_blocks(html: str) -> tuple[list[Block], list[str]]:
     """Blocks of text outside of menus and the like, in page order, and the path of each container."""
@@ -55,6 +99,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
     stack = [("", 0, False, False)]  # tag, container, left out, inside an article
     paths.append("")
     text, linked, in_link, at = [], 0, False, 0
+    asides, articles = set(), set()
 
     def flush():
         nonlocal linked
@@ -93,11 +138,12 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
                 stack.pop()
         _, parent, out, article = stack[-1]
         if not out:
-            words = set()
-            if m[4]:
-                words = {w for found in NAMES.findall(m[4]) for w in re.findall("[a-z]+", "".join(found).lower())}
             article = article or tag in ("article", "main")
-            out = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) and tag not in ("html", "body", "article", "main") or not article and (tag in FRAME_WORDS or bool(words & FRAME_WORDS))
+            out = tag in ASIDE_TAGS or not article and tag in ("header", "footer")
+            if tag == "article":
+                articles.add(len(paths))
+            if tag not in ("html", "body", "article", "main") and _is_aside(tag, m[4], article):
+                asides.add(len(paths))
         if m[4] and (c := CLASS.search(m[4])):
             name = tag + "".join("." + x for x in sorted(set(re.sub(r"\d+", "0", "".join(filter(None, c.groups())).lower()).split())))
         else:
@@ -106,7 +152,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
         paths.append(f"{paths[parent]}>{name}" if parent else name)
     text.append(html[at:])
     flush()
-    return blocks, paths
+    return _without_asides(blocks, asides, articles), paths
 
 
 def best_container(html: str) -> str | None:

@@ -162,6 +162,16 @@ def test_page_text_follows_the_host(spark):
     assert got == {**{i: f"Title & {i}\nSome running text {i}.\nMore text" for i in range(6)}, 6: "", 7: "", 8: ""}
 
 
+def test_page_text_keeps_parts_that_only_sound_like_menus():
+    long = "Running text of the article. " * 9
+    frame = "<body><nav>Menu</nav><div class='{}'><h1>Title</h1><p>" + long + "</div><div class=comments><p>" + long * 3 + "</div>"
+    for name in ("content has-sidebar", "content sidebar"):
+        page = frame.format(name)
+        assert html_text.main_text(page, html_text.best_container(page)) == "Title\n" + long.strip()
+    page = f"<body><article><p>{long}<section id=discussion><h2 id=related>Related work</h2><p>More</section><div class=ad>Buy</div></article>"
+    assert html_text.main_text(page, "body>article") == long.strip() + "\nRelated work\nMore"
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A dialogue invented for this test, with a null speaker, a null text and a forged end mark.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yes"), (2, 0, "system", "Alone")]
