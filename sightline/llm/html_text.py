@@ -155,26 +155,49 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
     return _without_asides(blocks, asides, articles), paths
 
 
-def best_container(html: str) -> str | None:
-    """Path of the innermost container with nearly all running text of the page; None without any text.
+def _tag(path: str) -> str:
+    return path.rsplit(">", 1)[-1].split(".")[0]
+
+
+def _own_container(blocks: list[Block], paths: list[str]) -> tuple[int, ...] | None:
+    """The page's best container, with those around it, outermost first; None without running text.
 
-    If the title stands just outside, the container that adds the title and nothing else is taken.
+    It starts from the innermost container with nearly all running text, or an article with most of it, and
+    grows until nothing that belongs to the same part of the page is left outside.
     """
-    blocks, paths = read_blocks(html)
     held: dict[int, int] = {}
-    titled = {c for b in blocks if b.heading for c in b.chain}
+    chains: dict[int, tuple[int, ...]] = {}
     for b in [b for b in blocks if not b.heading] or blocks:
-        for c in b.chain:
-            held[c] = held.get(c, 0) + max(0, len(b.text) - 2 * b.linked)
+        for k, c in enumerate(b.chain):
+            held[c] = held.get(c, 0) + b.running
+            if c not in chains:
+                chains[c] = b.chain[:k + 1]
     total = held.get(0, 0)
     if not total:
         return None
-    tag = {c: paths[c].rsplit(">", 1)[-1].split(".")[0] for c in held}
-    fit = [c for c, n in held.items() if n >= 0.9 * total and tag[c] not in ENDS and not re.fullmatch("h[1-6]|pre|blockquote", tag[c])]
-    depth = lambda c: paths[c].count(">") + bool(c)
-    best = max(fit, key=lambda c: (depth(c), -c))
-    around = [c for c in fit if c in titled and held[c] == held[best] and depth(c) <= depth(best) and tag[c] not in ("", "html", "body")]
-    return paths[max(around, key=depth)] if around else paths[best]
+    tags = {c: _tag(paths[c]) for c in held}
+    frame = {c for c, t in tags.items() if t not in ENDS and t not in HEADINGS and t not in ("pre", "blockquote")}
+    fit = [c for c in frame if held[c] >= (0.5 if tags[c] in ("article", "main") else 0.9) * total]
+    around = chains[max(fit, key=lambda c: (len(chains[c]), -c))]
+    page = [c for c in around if tags[c] in ("", "html", "body")]
+    if len(page) == len(around):
+        return around
+    text = [b for b in blocks if b.running or b.heading]
+    # A title or paragraph that stands in no part of the page belongs to what follows it.
+    if any(b.chain[:-1] == tuple(page) and _tag(paths[b.chain[-1]]) in HEADINGS | {"p"} for b in text):
+        return tuple(page)
+    part = [b for b in text if around[len(page)] in b.chain]
+    own = next((k for k, c in enumerate(around) if tags[c] == "article"), len(around) - 1)
+    while own > len(page) and not (around[own] in frame and all(around[own] in b.chain for b in part)):
+        own -= 1
+    return around[:own + 1]
+
+
+def best_container(html: str) -> str | None:
+    """Path of the container with the page's article; None without any running text."""
+    blocks, paths = read_blocks(html)
+    own = _own_container(blocks, paths)
+    return paths[own[-1]] if own else None
 
 
 def main_text(html: str, path: str | None) -> str:

@@ -172,6 +172,13 @@ def test_page_text_keeps_parts_that_only_sound_like_menus():
     assert html_text.main_text(page, "body>article") == long.strip() + "\nRelated work\nMore"
 
 
+def test_page_text_has_what_stands_beside_the_longest_part():
+    long = "Running text of the article. " * 9
+    for frame in ("<article>{}</article>", "<div class=post>{}</div>", "{}"):
+        page = "<body><nav>Menu</nav>" + frame.format(f"<h1>Title</h1><p>Lead</p><div class=ad>Buy</div><div class=body><p>{long}</div>") + "<footer>End</footer>"
+        assert html_text.main_text(page, html_text.best_container(page)) == "Title\nLead\n" + long.strip()
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A dialogue invented for this test, with a null speaker, a null text and a forged end mark.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yes"), (2, 0, "system", "Alone")]
