@@ -3,7 +3,8 @@
 Every page scores its containers by the running text they hold and votes for the best one, named by its path
 of tags and classes with numbers left out.  Spark counts the votes of each host.  The pages are then read
 again and the text is taken from the container that won on their host, which is steadier than one page's
-own guess: a page with little text or long menus follows its siblings.
+own guess: a page with little text or long menus follows its siblings.  A page that is built otherwise takes
+the next container its host voted for, or its own best one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.frames import settle, with_results, without
@@ -200,15 +201,26 @@ def best_container(html: str) -> str | None:
     return paths[own[-1]] if own else None
 
 
-def main_text(html: str, path: str | None) -> str:
-    """Text of all containers with this path, else of the page's own best one; blocks are lines."""
-    blocks, paths = read_blocks(html)
-    if path is None or path not in paths:
-        path = best_container(html)
-    wanted = {i for i, p in enumerate(paths) if p == path}
-    return "\n".join(b.text for b in blocks if wanted.intersection(b.chain))
-
+def main_text(html: str, ranked: list[str] | None) -> str:
+    """Text of all containers with the first of the ``ranked`` paths that fits the page; blocks are lines.
 
+    A path fits if it holds the page's own best container.  Where the page's text is spread over several parts
+    of the body, a path with a fifth of it will do.  If none fits, the page's own best container is taken.
+    """
+    blocks, paths = read_blocks(html)
+    own = _own_container(blocks, paths)
+    total = sum(b.running for b in blocks)
+    spread = own and _tag(paths[own[-1]]) in ("", "html", "body")
+    for path in [*(ranked or []), *([paths[own[-1]]] if own else [])]:
+        wanted = {i for i, p in enumerate(paths) if p == path}
+        found = [b for b in blocks if not wanted.isdisjoint(b.chain)]
+        if found and (not own or not wanted.isdisjoint(own) or spread and 5 * sum(b.running for b in found) >= total):
+            return "\n".join(b.text for b in found)
+    return ""
+
+
+#: Paths of a host that its pages try before they take their own.
+MOST_PATHS = 8
 #: Characters of winning paths that are broadcast at most; more are joined by host.
 MOST_BROADCAST = 32 << 20
 
@@ -218,7 +230,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url")
 
     White space inside a block is one blank, blocks are joined by line feeds, character references are
     decoded.  A null or empty page, or one of menus only, has the empty text.  Pages without url vote among
-    themselves.  Ties go to the shorter path, then the first in order.  Existing ``text`` and ``container``
+    themselves.  A page that the winning path doesn't fit is read as :func:`main_text` says.  Ties go to the shorter path, then the first in order.  Existing ``text`` and ``container``
     columns are replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
@@ -226,9 +238,11 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url")
     votes = with_results(pages.select("_host", F.col(html_col).alias("html")), "html", "vote string",
                          lambda b: [pa.array([best_container(h) if h else None for h in b.column("html").to_pylist()], pa.string())])
     counts = votes.where("vote is not null").groupBy("_host", "vote").agg(F.count("*").alias("n"))
-    rank = F.struct((-F.col("n")).alias("n"), F.length("vote").alias("size"), F.col("vote"))
-    winners = settle(counts.groupBy(F.col("_host").alias("_site")).agg(F.min(rank)["vote"].alias("container")), "containers")
-    size = winners.agg(F.sum(F.length("container") + F.length("_site") + 50)).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("_host").orderBy(F.desc("n"), F.length("vote"), "vote"))
+    ranked = counts.withColumn("place", place).where(F.col("place") <= MOST_PATHS).groupBy(F.col("_host").alias("_site"))
+    winners = settle(ranked.agg(F.sort_array(F.collect_list(F.struct("place", "vote")))["vote"].alias("_paths")), "containers")
+    size = winners.agg(F.sum(F.length(F.array_join("_paths", " ")) + F.length("_site") + 50)).first()[0] or 0
     named = pages.join(F.broadcast(winners) if size <= MOST_BROADCAST else winners, F.col("_host") == F.col("_site"), "left").drop("_host", "_site")
-    read = lambda b: [pa.array([main_text(h, p) if h else "" for h, p in zip(b.column(html_col).to_pylist(), b.column("container").to_pylist())], pa.string())]
-    return with_results(named, html_col, "text string", read)
+    named = named.withColumn("container", F.get("_paths", F.lit(0)))
+    read = lambda b: [pa.array([main_text(h, p) if h else "" for h, p in zip(b.column(html_col).to_pylist(), b.column("_paths").to_pylist())], pa.string())]
+    return with_results(named, html_col, "text string", read).drop("_paths")

@@ -167,16 +167,24 @@ def test_page_text_keeps_parts_that_only_sound_like_menus():
     frame = "<body><nav>Menu</nav><div class='{}'><h1>Title</h1><p>" + long + "</div><div class=comments><p>" + long * 3 + "</div>"
     for name in ("content has-sidebar", "content sidebar"):
         page = frame.format(name)
-        assert html_text.main_text(page, html_text.best_container(page)) == "Title\n" + long.strip()
+        assert html_text.main_text(page, [html_text.best_container(page)]) == "Title\n" + long.strip()
     page = f"<body><article><p>{long}<section id=discussion><h2 id=related>Related work</h2><p>More</section><div class=ad>Buy</div></article>"
-    assert html_text.main_text(page, "body>article") == long.strip() + "\nRelated work\nMore"
+    assert html_text.main_text(page, ["body>article"]) == long.strip() + "\nRelated work\nMore"
 
 
 def test_page_text_has_what_stands_beside_the_longest_part():
     long = "Running text of the article. " * 9
     for frame in ("<article>{}</article>", "<div class=post>{}</div>", "{}"):
         page = "<body><nav>Menu</nav>" + frame.format(f"<h1>Title</h1><p>Lead</p><div class=ad>Buy</div><div class=body><p>{long}</div>") + "<footer>End</footer>"
-        assert html_text.main_text(page, html_text.best_container(page)) == "Title\nLead\n" + long.strip()
+        assert html_text.main_text(page, [html_text.best_container(page)]) == "Title\nLead\n" + long.strip()
+
+
+def test_page_text_of_a_page_unlike_its_host(spark):
+    long = "Running text of the article. " * 9
+    pages = [f"<body><div><p>{long}</div>"] * 3 + [f"<body><div>{teaser}</div><article><p>{long}</article>" for teaser in ("", "A teaser", "A teaser of some length " * 3)]
+    rows = spark.createDataFrame([(i, "http://a.example/x", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    got = html_text.extract_text(rows).collect()
+    assert {(r.text, r.container) for r in got} == {(long.strip(), "body>div")} and len(got) == 6
 
 
 def test_each_speaker_is_the_assistant_once(spark):
