@@ -3,6 +3,9 @@
 Lines within ``most`` edits share at least one of ``most + 1`` equal segments, since each edit can spoil only
 one.  Every line is indexed by its segments and probes the places where a segment of a slightly shorter or
 equally long line can lie.  Lines that meet are compared by a banded edit distance.
+
+Short lines may differ by one edit.  Their segments would be too common, so they are indexed by what is left
+without one character, and where it stood: lines that share such a key are one edit apart.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from sightline.session import ship_package
 BLOCK = 1024
 #: Odd number whose powers weigh the characters of a line.
 BASE = 0xD6E8FEB86659FD93
+#: Lines of fewer characters are different lines if one character differs.
+FEW_CHARS = 8
 
 
 def _segment(length: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +37,8 @@ def _segment(length: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, np.nda
     return small * k + np.maximum(0, k - (parts - large)), small + (k >= parts - large)
 
 
-def line_keys(lines: pa.Array, most: int) -> np.ndarray:
-    """Hashes of (indexed length, segment, content) under which each line is indexed or probes, one row a line.
-
-    Sums of weighted characters from the batch's start give the hash of any segment by one subtraction.
-    """
+def _sums(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line begins, sums of weighted characters up to each place, and what takes a place's weight away."""
     data, offsets = text_bytes(lines)
     chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
@@ -45,6 +47,15 @@ def line_keys(lines: pa.Array, most: int) -> np.ndarray:
     np.multiply.accumulate(powers, out=powers)
     np.multiply.accumulate(inverse, out=inverse)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(chars.astype(np.uint64)) * powers[:-1], dtype=np.uint64)])
+    return begins, sums, inverse
+
+
+def line_keys(lines: pa.Array, most: int) -> np.ndarray:
+    """Hashes of (indexed length, segment, content) under which each line is indexed or probes, one row a line.
+
+    Sums of weighted characters from the batch's start give the hash of any segment by one subtraction.
+    """
+    begins, sums, inverse = _sums(lines)
     start, stop, parts, keys = begins[:-1], begins[1:], most + 1, []
     for shorter in range(most + 1):
         other = np.maximum(0, stop - start - shorter)
@@ -58,6 +69,24 @@ def line_keys(lines: pa.Array, most: int) -> np.ndarray:
     return np.column_stack(keys).view(np.int64)
 
 
+def gap_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of (line without one character, its place) and of (line, place where one may be missing).
+
+    Also gives the offsets of each line's keys.  Two lines share a key only if one edit or none lies between them.
+    """
+    begins, sums, inverse = _sums(lines)
+    size = np.diff(begins)
+    offsets = np.concatenate([[0], np.cumsum(2 * size + 1)])
+    line = np.repeat(np.arange(len(size)), 2 * size + 1)
+    at = np.arange(offsets[-1]) - offsets[line]
+    whole = at >= size[line]                       # the first keys leave a character out, the others none
+    place = at - size[line] * whole
+    start, stop, gap = begins[line], begins[line + 1], begins[line] + place
+    after = gap + ~whole
+    rest = (sums[gap] - sums[start]) * inverse[start] + (sums[stop] - sums[after]) * inverse[start + ~whole]
+    return mix(rest + mix(((size[line] - ~whole) * (1 << 20) + place).astype(np.uint64))).view(np.int64), offsets
+
+
 def _keyed(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """``node`` and its ``keys``; lines that repeat within a batch are taken once."""
     for batch in batches:
@@ -110,6 +139,24 @@ def similar_lines(lines: DataFrame, most: int = 2) -> DataFrame:
     return dealt.mapInArrow(lambda b: _same_bucket(b, most), "a long, b long").distinct()
 
 
+def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and its ``keys`` for short lines; lines that repeat within a batch are taken once."""
+    for batch in batches:
+        batch = batch.take(pa.array(np.unique(batch.column("node").to_numpy(), return_index=True)[1]))
+        keys, offsets = gap_keys(batch.column("line"))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))], names=["node", "keys"])
+
+
+def similar_short_lines(lines: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all lines within one edit of each other; for lines of a few dozen characters."""
+    ship_package(lines.sparkSession)
+    keys = settle(lines.select("node", "line").mapInArrow(_gaps, "node long, keys array<long>"), "keys")
+    keyed = keys.select("node", F.explode("keys").alias("key"))
+    shared = settle(keyed.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select(F.col("key").alias("_key"), "lo"), "buckets")
+    met = likely_in(keyed, F.col("key"), shared.select("_key")).join(shared, F.col("key") == F.col("_key"))
+    return met.where("node <> lo").select(F.col("node").alias("a"), F.col("lo").alias("b")).distinct()
+
+
 def _cut(text: Column, gone: Column) -> Column:
     """``text`` without the lines at the places in ``gone``; empty if only blank lines are left."""
     def rest(lines: Column) -> Column:
@@ -125,8 +172,8 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
     """Every document with only those lines that no earlier line is like; adds ``n_removed_lines``.
 
     Lines are compared without white space around them.  Equal lines always count as repeats; lines of at
-    least ``least_chars`` characters also do within ``most`` edits, or if other lines connect them so.  Of
-    each such group the first line stays, by ``doc_id`` and place in the text.  Blank lines stay, but a text
+    least ``least_chars`` characters also do within ``most`` edits, shorter ones from :data:`FEW_CHARS` on within
+    one, or if other lines connect them so.  The shorter of two lines decides.  Of each such group the first line stays, by ``doc_id`` and place in the text.  Blank lines stay, but a text
     left with nothing else becomes empty.  Null texts stay null.  Rows that repeat a ``doc_id`` are the same
     document, and ``n_removed_lines`` replaces a column of that name.
 
@@ -138,7 +185,12 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
     every = docs.select("doc_id", F.posexplode(trimmed).alias("at", "line")).where("line <> ''")
     spots = settle(every.select("doc_id", "at", F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")), "lines")
     long = every.where(F.length("line") >= least_chars).select(F.xxhash64("line").alias("node"), "line")
-    groups = components(similar_lines(long, most)).select(F.col("id").alias("_id"), "component")
+    links = similar_lines(long, most)
+    if most:
+        # Lines of just ``least_chars`` characters may be one longer than a short line.
+        short = every.where(F.length("line").between(FEW_CHARS, least_chars)).select(F.xxhash64("line").alias("node"), "line")
+        links = links.unionAll(similar_short_lines(short))
+    groups = components(links).select(F.col("id").alias("_id"), "component")
 
     lines = spots.groupBy("node", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     named = lines.join(groups, F.col("node") == F.col("_id"), "left").where("n > 1 or component is not null")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,20 @@ def test_similar_lines_find_every_close_pair(spark):
     assert all(find(a) == find(b) for a in text for b in text if edit_distance.within(text[a], text[b], 2))
 
 
+def test_short_lines_repeat_within_one_edit(spark):
+    r = random.Random(6)
+    base = ["".join(r.choice("abé ") for _ in range(r.choice([8, 9, 20, 31, 32]))) for _ in range(30)]
+    lines = sorted(set(base + [b[:k] + x + b[k + n:] for b in base for k in (0, 5, len(b) - 1) for x, n in (("", 1), ("x", 0), ("y", 1), ("zz", 1))]))
+    keys, offsets = line_dedup.gap_keys(pa.array(lines))
+    sets = [set(keys[i:j].tolist()) for i, j in zip(offsets, offsets[1:])]
+    assert all(bool(a & b) == edit_distance.within(x, y, 1) for a, x in zip(sets, lines) for b, y in zip(sets, lines))
+
+    twin = "A line of thirty-one characters"
+    texts = ["The anhely eran.", "The, anhely eran.", twin, twin + ".", "Page 1", "Page 2", "The anhely, erans."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [x.text for x in line_dedup.remove_repeated_lines(rows).orderBy("doc_id").collect()] == [texts[0], "", twin, "", "Page 1", "Page 2", texts[6]]
+
+
 def test_token_sections_add_up(docs):
     letters = b"\n".join(_byte_ranks())
     for rule in token_counts.RULES:
