@@ -137,11 +137,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     Words are runs between white space, A-Z read as a-z; a document is the set of its distinct runs of
     ``shingle`` words, or of its one shorter run.  Two documents are linked when they share at least ``percent``
     of all shingles of either; ``component_id`` is the smallest ``doc_id`` that links lead to and ``kept`` marks
-    that document.  Null and wordless texts are linked with nothing.  ``doc_id`` is an integer without nulls;
-    repeated rows share a group, and columns of these names are replaced.
+    that document.  Null and wordless texts are linked with nothing.  Repeated rows
+    share a group and are all kept or all not.  ``doc_id`` is an integer; a document without one goes by a large
+    number made from its text, so that others of its group stay before it.  Columns of these names are replaced.
     """
     plan, least = Plan(shingle, BANDS, ROWS), percent / 100 - MARGIN
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text_col), F.lit(1 << 61))))
+    texts = docs.select(F.col("_key").alias("doc_id"), F.col(text_col).alias("text"))
     found = with_results(texts, "text", "n_shingles long, set_id binary, bands array<long>, packed array<long>", lambda b: describe(b.column("text"), plan)).drop("text")
     found = settle(found, "signatures")
     sets = settle(found.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("packed").alias("packed")), "sets")
@@ -163,6 +165,4 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     named = (found.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("_set"), "left")
              .select(F.col("doc_id").alias("_doc"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")).distinct())
     rest = without(docs, ["n_shingles", "component_id", "kept"])
-    if set(rest.columns) <= {"doc_id"}:
-        return named.select(F.col("_doc").alias("doc_id"), "n_shingles", "component_id", (F.col("_doc") == F.col("component_id")).alias("kept"))
-    return rest.join(named, F.col("doc_id") == F.col("_doc")).drop("_doc").withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return rest.join(named, F.col("_key") == F.col("_doc")).withColumn("kept", F.col("_key") == F.col("component_id")).drop("_doc", "_key")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sightline.llm import chat, decontamination, edit_distance, html_text, line_dedup, mixing, near_duplicates, quality_rules, token_counts
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -70,6 +71,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    texts = [prose(i, 40) for i in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0] + " end"), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(docs).count() == len(rows)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in got) == sorted(zip(texts, [1, 0, 0, 3]))
+
+
 def test_passages_match_word_by_word_search(docs, spark):
     whole = docs.where("doc_id = 5").first().text.upper().split()
     items = [("10", " - ".join(whole[5:25])), ("9", "two, WORDS!"), ("3", prose(999, 20)), ("4", None), ("5", ""), ("6", "one")]
