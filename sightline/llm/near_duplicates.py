@@ -25,8 +25,8 @@ from sightline.llm.signatures import Plan, describe, shingle_sets, similarity
 
 #: Chance to miss two documents of similarity 0.8: (1 - 0.8 ** 6) ** 40, about 5 in a million.
 BANDS, ROWS = 40, 6
-#: Estimates below the threshold by more than this (over three standard errors) are not confirmed.
-MARGIN = 0.1
+#: Estimates below the threshold by more than this are not confirmed. That loses about 2 in a million links of similarity 0.8.
+MARGIN = 0.15
 #: Nodes of one bucket that a task compares at a time.
 BLOCK = 4096
 

@@ -1,5 +1,6 @@
 """Text operators against plain Python versions, on small made-up rows with odd cases."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -71,6 +72,12 @@ def test_near_duplicates_match_all_pairs(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_estimates_hardly_ever_hide_a_link():
+    n, equal = near_duplicates.BANDS * near_duplicates.ROWS, 0.8 + 0.2 / 4   # two bits also agree by chance
+    low = [k for k in range(n + 1) if (k / n - 0.25) / 0.75 < 0.8 - near_duplicates.MARGIN - 1e-9]
+    assert sum(math.comb(n, k) * equal ** k * (1 - equal) ** (n - k) for k in low) < 5e-6
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     texts = [prose(i, 40) for i in range(4)]
     rows = [(1, texts[0]), (1, texts[0]), (2, texts[0] + " end"), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (3, texts[3])]
