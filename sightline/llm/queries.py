@@ -16,6 +16,7 @@ from sightline.llm.line_dedup import remove_repeated_lines
 from sightline.llm.mixing import mix
 from sightline.llm.near_duplicates import near_duplicate_groups
 from sightline.llm.quality_rules import MEASURES, POLICIES, mask, passes, quality_ledger
+from sightline.llm.repeated_passages import remove_repeats
 from sightline.llm.token_counts import count_section_tokens
 from sightline.session import read_table
 
@@ -83,3 +84,11 @@ def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = quality_classifier.train(docs, read_table(spark, data_dir, "labels"))
     return quality_classifier.score_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of what is left."""
+    found = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
