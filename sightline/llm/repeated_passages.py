@@ -40,7 +40,7 @@ BASE = 0xA0761D6478BD642F
 #: Low bits that hold a place within a chunk.
 PLACE = np.uint64((1 << 20) - 1)
 
-PLACES = "doc long, tie long, at long"
+PLACES = "doc long, tie int, at long, n long"
 
 
 @lru_cache(4)
@@ -127,7 +127,11 @@ def _first_pass(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _second_pass(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Up to :data:`CELL` neighbouring windows a row, keyed by the bytes they share, with the hash of each window."""
+    """Up to :data:`CELL` neighbouring windows a row, keyed by the bytes they share.
+
+    ``covered`` has the other bytes, from before and after those, behind a byte with the number of the former.
+    Window i of a row holds the bytes from i on, as many as all shared ones leave.
+    """
     width = 2 * size - GRAM                                  # bytes that the windows around one gram can cover
     for batch in batches:
         for row in range(len(batch)):
@@ -136,36 +140,41 @@ def _second_pass(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             starts, counts, grams = (asked.field(k).to_numpy() for k in range(3))
             for i in range(0, len(starts), 4096):
                 at, n, gram = starts[i:i + 4096], counts[i:i + 4096], grams[i:i + 4096]
-                sums, inverse = _sums(data[np.minimum(at[:, None] + np.arange(width), len(data) - 1)])
-                hashed = lambda r, lo, hi: (sums[r, hi] - sums[r, lo]) * inverse[lo]
+                piece = data[np.minimum(at[:, None] + np.arange(width), len(data) - 1)]
+                sums, inverse = _sums(piece)
                 r = np.repeat(np.arange(len(at)), n)
                 window = np.arange(len(r)) - np.repeat(np.cumsum(n) - n, n)
                 cell = (gram[r] - window) // CELL
                 first = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (cell[1:] != cell[:-1])]))
                 many = np.diff(np.concatenate([first, [len(r)]]))
-                each = mix(hashed(r, window, window + size)).view(np.int64)
                 r, lo, cell = r[first], window[first], cell[first]
-                near, far = cell * CELL, np.minimum(cell * CELL + CELL - 1, size - GRAM)
-                key = mix(hashed(r, gram[r] - near, gram[r] - far + size) + mix(cell.astype(np.uint64)))
-                covered = mix(hashed(r, lo, lo + many + size - 1) + mix(((gram[r] - lo) * size + many).astype(np.uint64)))
-                same = lambda name: pa.array(np.full(len(r), batch.column(name)[row].as_py(), np.int64))
-                windows = pa.ListArray.from_arrays(pa.array(np.concatenate([first, [len(each)]]), pa.int32()), pa.array(each))
-                yield pa.RecordBatch.from_arrays([same("doc"), same("tie"), pa.array(at[r] + lo), pa.array(key.view(np.int64)), pa.array(covered.view(np.int64)), windows],
-                                                 names=["doc", "tie", "at", "key", "covered", "windows"])
-
-
-def _sorted_out(rows: DataFrame, size: int, n: str, more: list[str]) -> tuple[DataFrame, DataFrame]:
+                begin, end = gram[r] - cell * CELL, gram[r] - np.minimum(cell * CELL + CELL - 1, size - GRAM) + size
+                key = mix((sums[r, end] - sums[r, begin]) * inverse[begin] + mix(cell.astype(np.uint64)))
+                before = begin - lo
+                sizes = 1 + before + (lo + many + size - 1 - end)
+                edges = np.concatenate([[0], np.cumsum(sizes)])
+                of, place = np.repeat(np.arange(len(r)), sizes), np.arange(edges[-1]) - np.repeat(edges[:-1], sizes) - 1
+                place = place + np.where(place < before[of], lo[of], end[of] - before[of])
+                covered = piece[r[of], place]
+                covered[edges[:-1]] = before
+                same = lambda name: pa.array(np.full(len(r), batch.column(name)[row].as_py()))
+                covered = pa.Array.from_buffers(pa.binary(), len(r), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(covered)])
+                yield pa.RecordBatch.from_arrays([same("doc"), same("tie").cast(pa.int32()), pa.array(at[r] + lo), pa.array(many), pa.array(key.view(np.int64)), covered],
+                                                 names=["doc", "tie", "at", "n", "key", "covered"])
+
+
+def _sorted_out(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Spans that an earlier row with the same bytes repeats, and the rows that the next pass has to tell apart.
 
     The latter are the earliest rows with their bytes, where other bytes have the same key.
     """
-    place = F.struct("doc", "tie", "at")
+    more = [c for c in rows.columns if c not in ("doc", "tie", "at", "key", "covered")]
     firsts = settle(rows.groupBy("key", "covered").agg(F.min(F.struct("doc", "tie", "at", *more)).alias("first"), F.count("*").alias("times")), "passages")
     again = firsts.where("times > 1").select(F.col("key").alias("_key"), F.col("covered").alias("_covered"), F.struct("first.doc", "first.tie", "first.at").alias("_first"))
-    gone = rows.join(again, (F.col("key") == F.col("_key")) & (F.col("covered") == F.col("_covered"))).where(place != F.col("_first"))
-    mixed = firsts.groupBy(F.col("key").alias("_key")).agg(F.min("covered").alias("lo"), F.max("covered").alias("hi")).where("lo <> hi").select("_key")
-    left = firsts.join(mixed, F.col("key") == F.col("_key")).select("first.*")
-    return gone.select("doc", "tie", F.col("at").alias("start"), (F.col("at") + F.expr(n) + size - 1).alias("stop")), left
+    gone = rows.join(again, (F.col("key") == F.col("_key")) & (F.col("covered") == F.col("_covered"))).where(F.struct("doc", "tie", "at") != F.col("_first"))
+    mixed = firsts.groupBy(F.col("key").alias("_key")).count().where("count > 1")
+    left = firsts.join(mixed, F.col("key") == F.col("_key")).select("key", "covered", "first.*")
+    return gone.select("doc", "tie", F.col("at").alias("start"), (F.col("at") + F.col("n") + size - 1).alias("stop")), left
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_col: str, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -206,27 +215,30 @@ def remove_repeats(docs: DataFrame, size: int = 100, text_col: str = "text") ->
         raise ValueError(f"size must be at least {GRAM + CELL}")
     ship_package(docs.sparkSession)
     docs = without(docs, ["repeats", "kept_bytes"])
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text")).where(F.octet_length("text") >= size)
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.hash(text_col).alias("tie"), F.col(text_col).alias("text")).where(F.octet_length("text") >= size)
 
-    rows = texts.mapInArrow(lambda b: _first_pass(b, size), f"{PLACES}, n long, gram long, key long, covered long")
+    rows = texts.mapInArrow(lambda b: _first_pass(b, size), f"{PLACES}, gram long, key long, covered long")
     shared = settle(rows.where("key is not null").groupBy("key").count().where("count > 1").select("key"), "grams")
     met = settle(likely_in(rows, F.col("key"), shared, keep_null=True), "passages")
     spans = met.where("key is null").select("doc", "tie", F.col("at").alias("start"), (F.col("at") + F.col("n") + size - 1).alias("stop"))
-    gone, left = _sorted_out(met.where("key is not null"), size, "n", ["n", "gram"])
+    gone, left = _sorted_out(met.where("key is not null"), size)
     spans = spans.unionAll(gone)
 
     asked = left.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("at", "n", "gram")).alias("asked"))
     asked = texts.join(asked, (F.col("doc") == F.col("_doc")) & (F.col("tie") == F.col("_tie"))).select("doc", "tie", "text", "asked")
-    cells = settle(asked.mapInArrow(lambda b: _second_pass(b, size), f"{PLACES}, key long, covered long, windows array<long>"), "passages")
-    gone, left = _sorted_out(cells, size, "size(windows)", ["windows"])
+    cells = settle(asked.mapInArrow(lambda b: _second_pass(b, size), f"{PLACES}, key long, covered binary"), "passages")
+    gone, left = _sorted_out(cells, size)
     spans = spans.unionAll(gone)
 
-    single = left.select("doc", "tie", "at", F.posexplode("windows").alias("i", "key")).select("doc", "tie", (F.col("at") + F.col("i")).alias("at"), "key", F.col("key").alias("covered"))
-    spans = spans.unionAll(_sorted_out(single, size, "1", [])[0])
+    before = F.conv(F.hex(F.substring("covered", 1, 1)), 16, 10).cast("int") - F.col("i")
+    own = F.substring("covered", F.col("i") + 2, F.octet_length("covered") - F.col("n").cast("int"))
+    single = left.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+    single = single.select("doc", "tie", (F.col("at") + F.col("i")).alias("at"), F.lit(1).cast("long").alias("n"), F.xxhash64("key", before, own).alias("key"), F.lit(0).alias("covered"))
+    spans = spans.unionAll(_sorted_out(single, size)[0])
 
     spans = spans.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    found = docs.join(spans, (key == F.col("_doc")) & (F.xxhash64(text_col) == F.col("_tie")), "left").drop("_doc", "_tie")
+    found = docs.join(spans, (key == F.col("_doc")) & (F.hash(text_col) == F.col("_tie")), "left").drop("_doc", "_tie")
     schema = StructType(docs.schema.fields + StructType.fromDDL("repeats array<struct<start: long, stop: long>>, kept_bytes binary").fields)
     names = docs.columns
     return found.mapInArrow(lambda b: _cut(b, text_col, names), schema)

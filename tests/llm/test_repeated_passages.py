@@ -44,7 +44,7 @@ def test_every_repeated_window_goes(spark, monkeypatch, size, chunk):
 
 
 def test_rows_without_or_with_the_same_id(spark):
-    a, b = ("".join(random.Random(i).choice("abcdef") for _ in range(200)) for i in (1, 2))
+    a, b = ("".join(random.Random(i).choices("abcdef", k=200)) for i in (1, 2))
     rows = [(1, a, "clash"), (1, a, "clash"), (1, b, "clash"), (None, a, "clash"), (None, b + "end", None)]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, repeats string")).collect()
     assert sorted((r.doc_id or 0, r.text, bytes(r.kept_bytes).decode()) for r in got) == sorted([(1, a, a), (1, a, a), (1, b, b), (0, a, ""), (0, b + "end", "end")])
