@@ -56,17 +56,22 @@ def held_out(doc_id: Column) -> Column:
 MAP_WORDS = 1 << 18
 
 
-def likely_in(df: DataFrame, key: Column, wanted: DataFrame, keep_null: bool = False) -> DataFrame:
-    """Rows whose key may be in ``wanted`` (one long column): all that are, and a few others.
-
-    Rows without a key go, unless ``keep_null`` is set.
+def mark_likely(df: DataFrame, key: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """Add a boolean column: true if the key is in ``wanted`` (one long column), and for few other rows.
 
-    ``wanted`` is reduced to a bit map of fixed size, which is broadcast, so that most other rows
-    are left out before they are shuffled for the exact join that has to follow.
+    ``wanted`` is reduced to a bit map of fixed size, which is broadcast, so that rows can be told apart before
+    they are shuffled.  Rows without a key are not marked.
     """
     slot, bit = lambda k: F.pmod(F.xxhash64(k), F.lit(MAP_WORDS)), lambda k: F.pmod(F.xxhash64(k, F.lit(1)), F.lit(64)).cast("int")
     k = F.col(wanted.columns[0])
     bits = wanted.groupBy(slot(k).alias("_slot")).agg(F.bit_or(F.expr("1L") * F.call_function("shiftleft", F.lit(1).cast("long"), bit(k))).alias("_bits"))
     found = F.call_function("shiftright", F.col("_bits"), bit(key)).bitwiseAND(F.lit(1).cast("long")) == 1
-    return (df.withColumn("_slot", slot(key)).join(F.broadcast(bits), "_slot", "left" if keep_null else "inner")
-            .where(found | key.isNull() if keep_null else found).drop("_slot", "_bits"))
+    return df.withColumn("_slot", slot(key)).join(F.broadcast(bits), "_slot", "left").withColumn(name, key.isNotNull() & F.coalesce(found, F.lit(False))).drop("_slot", "_bits")
+
+
+def likely_in(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Rows whose key may be in ``wanted`` (one long column): all that are, and a few others.
+
+    Most other rows are left out before they are shuffled for the exact join that has to follow.
+    """
+    return mark_likely(df, key, wanted, "_likely").where("_likely").drop("_likely")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.llm.arrays import mix, slices, text_bytes
-from sightline.llm.frames import likely_in, settle, without
+from sightline.llm.frames import likely_in, mark_likely, settle, without
 from sightline.session import ship_package
 
 #: Bytes that the first pass sorts by.
@@ -171,9 +171,10 @@ def _sorted_out(rows: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     more = [c for c in rows.columns if c not in ("doc", "tie", "at", "key", "covered")]
     firsts = settle(rows.groupBy("key", "covered").agg(F.min(F.struct("doc", "tie", "at", *more)).alias("first"), F.count("*").alias("times")), "passages")
     again = firsts.where("times > 1").select(F.col("key").alias("_key"), F.col("covered").alias("_covered"), F.struct("first.doc", "first.tie", "first.at").alias("_first"))
-    gone = rows.join(again, (F.col("key") == F.col("_key")) & (F.col("covered") == F.col("_covered"))).where(F.struct("doc", "tie", "at") != F.col("_first"))
-    mixed = firsts.groupBy(F.col("key").alias("_key")).count().where("count > 1")
-    left = firsts.join(mixed, F.col("key") == F.col("_key")).select("key", "covered", "first.*")
+    gone = likely_in(rows, F.xxhash64("key", "covered"), again.select(F.xxhash64("_key", "_covered")))
+    gone = gone.join(again, (F.col("key") == F.col("_key")) & (F.col("covered") == F.col("_covered"))).where(F.struct("doc", "tie", "at") != F.col("_first"))
+    mixed = settle(firsts.groupBy(F.col("key").alias("_key")).count().where("count > 1").select("_key"), "grams")
+    left = likely_in(firsts, F.col("key"), mixed).join(mixed, F.col("key") == F.col("_key")).select("key", "covered", "first.*")
     return gone.select("doc", "tie", F.col("at").alias("start"), (F.col("at") + F.col("n") + size - 1).alias("stop")), left
 
 
@@ -215,17 +216,19 @@ def remove_repeats(docs: DataFrame, size: int = 100, text_col: str = "text") ->
         raise ValueError(f"size must be at least {GRAM + CELL}")
     ship_package(docs.sparkSession)
     docs = without(docs, ["repeats", "kept_bytes"])
+    names = docs.columns
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), F.hash(text_col).alias("tie"), F.col(text_col).alias("text")).where(F.octet_length("text") >= size)
 
     rows = texts.mapInArrow(lambda b: _first_pass(b, size), f"{PLACES}, gram long, key long, covered long")
     shared = settle(rows.where("key is not null").groupBy("key").count().where("count > 1").select("key"), "grams")
-    met = settle(likely_in(rows, F.col("key"), shared, keep_null=True), "passages")
+    met = settle(mark_likely(rows, F.col("key"), shared, "met").where("met or key is null").drop("met"), "passages")
     spans = met.where("key is null").select("doc", "tie", F.col("at").alias("start"), (F.col("at") + F.col("n") + size - 1).alias("stop"))
     gone, left = _sorted_out(met.where("key is not null"), size)
     spans = spans.unionAll(gone)
 
     asked = left.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("at", "n", "gram")).alias("asked"))
-    asked = texts.join(asked, (F.col("doc") == F.col("_doc")) & (F.col("tie") == F.col("_tie"))).select("doc", "tie", "text", "asked")
+    asked = settle(asked, "passages")
+    asked = likely_in(texts, F.xxhash64("doc", "tie"), asked.select(F.xxhash64("_doc", "_tie"))).join(asked, (F.col("doc") == F.col("_doc")) & (F.col("tie") == F.col("_tie"))).select("doc", "tie", "text", "asked")
     cells = settle(asked.mapInArrow(lambda b: _second_pass(b, size), f"{PLACES}, key long, covered binary"), "passages")
     gone, left = _sorted_out(cells, size)
     spans = spans.unionAll(gone)
@@ -236,9 +239,11 @@ def remove_repeats(docs: DataFrame, size: int = 100, text_col: str = "text") ->
     single = single.select("doc", "tie", (F.col("at") + F.col("i")).alias("at"), F.lit(1).cast("long").alias("n"), F.xxhash64("key", before, own).alias("key"), F.lit(0).alias("covered"))
     spans = spans.unionAll(_sorted_out(single, size)[0])
 
-    spans = spans.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    found = docs.join(spans, (key == F.col("_doc")) & (F.hash(text_col) == F.col("_tie")), "left").drop("_doc", "_tie")
-    schema = StructType(docs.schema.fields + StructType.fromDDL("repeats array<struct<start: long, stop: long>>, kept_bytes binary").fields)
-    names = docs.columns
+    spans = settle(spans.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans")), "spans")
+    docs = docs.withColumn("_d", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).withColumn("_t", F.hash(text_col))
+    docs = mark_likely(docs, F.xxhash64("_d", "_t"), spans.select(F.xxhash64("_doc", "_tie")), "_cut")
+    # Only texts with repeats meet their spans; the others stay where they are.
+    found = docs.where("_cut").join(spans, (F.col("_d") == F.col("_doc")) & (F.col("_t") == F.col("_tie")), "left").select(*names, "_spans")
+    found = found.unionAll(docs.where("not _cut").select(*names, F.lit(None).cast(found.schema["_spans"].dataType).alias("_spans")))
+    schema = StructType(found.drop("_spans").schema.fields + StructType.fromDDL("repeats array<struct<start: long, stop: long>>, kept_bytes binary").fields)
     return found.mapInArrow(lambda b: _cut(b, text_col, names), schema)
