@@ -242,8 +242,9 @@ def remove_repeats(docs: DataFrame, size: int = 100, text_col: str = "text") ->
     spans = settle(spans.groupBy(F.col("doc").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans")), "spans")
     docs = docs.withColumn("_d", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).withColumn("_t", F.hash(text_col))
     docs = mark_likely(docs, F.xxhash64("_d", "_t"), spans.select(F.xxhash64("_doc", "_tie")), "_cut")
-    # Only texts with repeats meet their spans; the others stay where they are.
+    # Only texts with repeats meet their spans; the others are whole and stay where they are.
     found = docs.where("_cut").join(spans, (F.col("_d") == F.col("_doc")) & (F.col("_t") == F.col("_tie")), "left").select(*names, "_spans")
-    found = found.unionAll(docs.where("not _cut").select(*names, F.lit(None).cast(found.schema["_spans"].dataType).alias("_spans")))
-    schema = StructType(found.drop("_spans").schema.fields + StructType.fromDDL("repeats array<struct<start: long, stop: long>>, kept_bytes binary").fields)
-    return found.mapInArrow(lambda b: _cut(b, text_col, names), schema)
+    new = StructType.fromDDL("repeats array<struct<start: long, stop: long>>, kept_bytes binary").fields
+    found = found.mapInArrow(lambda b: _cut(b, text_col, names), StructType(found.drop("_spans").schema.fields + new))
+    whole = docs.where("not _cut").select(*names, F.array().cast(new[0].dataType).alias("repeats"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("kept_bytes"))
+    return found.unionAll(whole)
