@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sightline.llm import quality_classifier, toxicity
 from sightline.llm.chat import rotate_speakers
+from sightline.llm.collocations import find_collocations
 from sightline.llm.decontamination import find_passages
 from sightline.llm.frames import held_out
+from sightline.llm.hard_negatives import mine_hard_negatives
 from sightline.llm.html_text import extract_text
 from sightline.llm.line_dedup import remove_repeated_lines
 from sightline.llm.mixing import mix
@@ -92,3 +94,21 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                         F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def run_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def run_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with scores in whole numbers.
+
+    A seventh of all rows get the next label first, which stands for labelling errors that mining has to live with.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = read_table(spark, data_dir, "embeddings").where("label is not null and embedding is not null").where(finite)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = rows.select(F.col("vec_id").cast("long").alias("id"), label.cast("long").alias("label"), whole.alias("vector"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
