@@ -29,7 +29,7 @@ from sightline.llm.frames import settle
 from sightline.session import ship_package
 
 #: Suffixes in a group of subtrees, at 32 bytes each while the group is worked on.
-BUDGET = 4_000_000
+BUDGET = 1_000_000
 #: Bytes that end a piece: punctuation marks and line ends.
 ENDS = byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 WORD = ~ENDS & ~byte_class((0x20, 0x20), (0x09, 0x09))
