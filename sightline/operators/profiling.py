@@ -133,9 +133,11 @@ def describe_categorical(df: DataFrame, cols=None) -> DataFrame:
     counts = _long_form(df, cols, "string").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     known = F.col("value").isNotNull()
     best = F.min(F.when(known, F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))))
-    return (counts.groupBy("column")
-            .agg(F.sum(F.when(known, F.col("n")).otherwise(0)).alias("count"), F.count("value").alias("unique"), best.alias("b"))
-            .select("column", F.col("count").cast("long"), F.col("unique").cast("long"),
+    found = counts.groupBy("column").agg(F.sum(F.when(known, F.col("n"))).alias("count"), F.count("value").alias("unique"), best.alias("b"))
+    # An empty table has no counts, but its columns are described too.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return (names.join(found, "column", "left")
+            .select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), F.coalesce("unique", F.lit(0)).cast("long").alias("unique"),
                     F.col("b.v").alias("top"), (-F.col("b.neg")).cast("long").alias("freq")))
 
 

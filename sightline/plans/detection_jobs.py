@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sightline.functions.text import source_basename
 from sightline.operators import cleaning, profiling, reports
 from sightline.operators.neighbours import BOX, FRAME_KEY, person_context
+from sightline.operators.tracks import object_tracks
 from sightline.operators.warehouse_ops import existing_ids
 from sightline.schemas import WAREHOUSE_COLUMNS
 from sightline.session import read_table
@@ -166,3 +167,9 @@ def run_person_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_staging_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each staging run was written relative to the run dates of its rows."""
     return cleaning.staging_lag(staged(spark, data_dir))
+
+
+def run_object_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each object followed through the frames of its video, so that individuals are counted."""
+    rows = cleaning.transform_detections(staged(spark, data_dir), columns=["source_type", "source_id", "class_id", "frame_number", "confidence", *BOX])
+    return object_tracks(rows.where("source_type = 'video'"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "sightline",
@@ -77,6 +78,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sightline/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def settle(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, which cuts its lineage for the passes that follow."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def same_place(a: str, b: str) -> bool:
+    """Whether two paths name one folder; ``file:/x``, ``file:///x`` and ``/x`` do."""
+    plain = lambda path: re.sub(r"^file:/+|^/+", "/", path).rstrip("/")
+    return plain(a) == plain(b)
+
+
+def stored_at(spark: SparkSession, table: str) -> str | None:
+    """Where a catalog table keeps its rows; None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").select("data_type").collect()
+    return rows[-1][0] if rows else None
+
+
+def check_place(spark: SparkSession, table: str, location: str) -> None:
+    """Raise if a table of this name keeps its rows elsewhere, so that a load can't end up among them."""
+    place = stored_at(spark, table)
+    if place is not None and not same_place(place, location):
+        raise ValueError(f"table {table} lies at {place}, not at {location}; choose another table name")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

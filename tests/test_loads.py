@@ -12,7 +12,9 @@ from sightline.operators import cleaning
 from sightline.plans import warehouse_jobs as wj
 from sightline.schemas import DEDUP_KEY, STAGED_COLUMNS, WAREHOUSE_COLUMNS
 from sightline.session import new_run_dir, read_table
+from sightline.sources.events_io import create_events_table
 from sightline.sources.staging import CSV_OPTIONS, read_staging
+from sightline.sources.warehouse import Warehouse
 from sightline.streaming import jobs as sj
 from sightline.streaming.sinks import run_to_end
 
@@ -91,3 +93,19 @@ def test_clock_times_ignore_the_session_zone(spark):
         assert tuple(got.first()) == (1710037800250000, "2024-03-10 02:30:00.25")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_warehouse_never_takes_over_another_table(spark, small_dir):
+    run = new_run_dir(spark, "twins")
+    rows = cleaning.transform_detections(read_table(spark, small_dir, "staged_detections"))
+    first = wj.run_warehouse(spark, f"{run}/a/same")
+    wj.load_detections(rows, first)
+    second = wj.run_warehouse(spark, f"{run}/b/same")
+    assert second.create().read().count() == 0 < first.create().read().count()
+    taken = Warehouse(spark, f"{run}/elsewhere", table=first.name.split(".")[1])
+    with pytest.raises(ValueError, match="choose another"):
+        taken.create()
+    create_events_table(spark, "default.twin_events", f"{run}/events")
+    create_events_table(spark, "default.twin_events", f"file:{run}/events/")
+    with pytest.raises(ValueError, match="choose another"):
+        create_events_table(spark, "default.twin_events", f"{run}/other")

@@ -53,5 +53,6 @@ def test_one_hot_can_be_written_when_levels_differ_in_case(spark, tmp_path):
 def test_columns_without_values_keep_their_row(spark):
     df = spark.createDataFrame([(None, None)], "a string, n double")
     assert [tuple(r) for r in profiling.describe_categorical(df, ["a"]).collect()] == [("a", 0, 0, None, None)]
+    assert [tuple(r) for r in profiling.describe_categorical(df.limit(0), ["a"]).collect()] == [("a", 0, 0, None, None)]
     assert profiling.describe_numeric(df.limit(0), ["n"]).first()["count"] == 0
     assert profiling.approx_quartiles(df, ["n"]).first()["n"] == 0
