@@ -13,22 +13,23 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
 def rotate_speakers(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
-                    text_col: str = "text", instructions: str = "system", turns_per_part: int = 256) -> DataFrame:
+                    text_col: str = "text", instructions: str = "system", turns_per_part: int | None = None) -> DataFrame:
     """One row for each speaker of each conversation: the whole dialogue with that speaker as assistant.
 
     Returns ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text`` and ``learn`` (character spans of the
     speaker's own words with their end mark).  ``instructions`` names the role that sets up the dialogue; it
     keeps its role from every side and is no speaker, unless it is alone.
 
-    A conversation longer than ``turns_per_part`` goes on in further parts by its turn numbers, so no task
-    needs to hold a very long one.  Turns of one number stand in order of speaker and text, and repeated rows
+    Conversations are rendered whole.  With ``turns_per_part``, longer ones go on in further parts by their turn
+    numbers, for logs that never end.  Turns of one number stand in order of speaker and text, and repeated rows
     are repeated turns.  A null speaker is called "unknown", a null text is empty, a null turn comes first,
     and rows without conversation id are one conversation of their own.  Marks inside texts are broken up,
     so that no speaker can end a turn early.
     """
     speaker = F.coalesce(F.col(speaker_col).cast("string"), F.lit("unknown"))
     clean = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    rows = turns.select(F.col(conv_col).alias("conv_id"), F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)).cast("long").alias("part"),
+    part = F.coalesce(F.floor(F.col(turn_col) / turns_per_part), F.lit(0)) if turns_per_part else F.lit(0)
+    rows = turns.select(F.col(conv_col).alias("conv_id"), part.cast("long").alias("part"),
                         F.col(turn_col).alias("turn"), clean(speaker).alias("speaker"), clean(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
     parties = rows.groupBy("conv_id", "speaker").agg(F.lit(1).alias("one"))

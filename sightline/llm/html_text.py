@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from sightline.llm.frames import settle, with_results, without
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
+#: Comments, elements whose content is no text, and tags.  Quotes count only after an equals sign, as browsers read them.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<[!?][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -52,7 +53,7 @@ TOPIC_NAMES = set("alert discussion notice notices responses search".split())
 
 class Block(NamedTuple):
     text: str
-    chain: tuple[int, ...]  # containers around it, outermost first
+    container: int          # the innermost one around it
     linked: int             # characters inside links
     heading: bool           # the page's or article's title
 
@@ -62,6 +63,60 @@ class Block(NamedTuple):
         return max(0, len(self.text) - 2 * self.linked)
 
 
+class Page:
+    """The containers of a page as a tree, so that time and memory follow the page's length however deep it nests.
+
+    Containers are numbered in page order, the page itself first.  Those with equal paths share a ``kind``.
+    """
+
+    def __init__(self) -> None:
+        self.parents, self.tags, self.kinds, self.depths = [0], [""], [0], [1]
+        self.known: dict[tuple[int, str], int] = {}   # (kind around, tag and classes) to kind
+
+    def add(self, parent: int, tag: str, name: str) -> int:
+        self.parents.append(parent)
+        self.tags.append(tag)
+        self.kinds.append(self.known.setdefault((self.kinds[parent], name), len(self.known) + 1))
+        self.depths.append(self.depths[parent] + 1)
+        return len(self.parents) - 1
+
+    def chain(self, container: int) -> list[int]:
+        """The container and those around it, outermost first."""
+        found = [container]
+        while found[-1]:
+            found.append(self.parents[found[-1]])
+        return found[::-1]
+
+    def path(self, container: int) -> str:
+        names = {kind: name for (_, name), kind in self.known.items()}
+        return ">".join(names[self.kinds[c]] for c in self.chain(container)[1:])
+
+    def kind_of(self, path: str) -> int | None:
+        """The kind of containers with this path; None if the page has none."""
+        kind = 0
+        for name in path.split(">") if path else []:
+            kind = self.known.get((kind, name))
+            if kind is None:
+                return None
+        return kind
+
+    def sums(self, blocks: list[Block], weigh) -> list[int]:
+        """For each container, the total of its blocks' weights."""
+        total = [0] * len(self.parents)
+        for b in blocks:
+            total[b.container] += weigh(b)
+        for c in range(len(total) - 1, 0, -1):
+            total[self.parents[c]] += total[c]
+        return total
+
+    def inside(self, chosen) -> list[bool]:
+        """For each container, whether it or one around it is chosen."""
+        found = [bool(chosen(c)) for c in range(len(self.parents))]
+        for c in range(1, len(found)):
+            found[c] = found[c] or found[self.parents[c]]
+        return found
+
+
 def _is_aside(tag: str, attributes: str, article: bool) -> bool:
     """Whether an element is named as a menu, advert or the like."""
     names, ids = set(), set()
@@ -75,130 +130,131 @@ def _is_aside(tag: str, attributes: str, article: bool) -> bool:
     return tag in ("aside", "form") or bool(names & ASIDE_NAMES) or not article and bool(names & (FRAME_NAMES | TOPIC_NAMES))
 
 
-def _without_asides(blocks: list[Block], asides: set[int], articles: set[int]) -> list[Block]:
+def _without_asides(blocks: list[Block], page: Page, asides: set[int], articles: set[int]) -> list[Block]:
     """Blocks outside of ``asides``.
 
     One that holds most of the running text is the article's own frame and stays, unless the article begins elsewhere;
     so does one in which the article begins, if nothing else is left.
     """
-    held: dict[int, int] = {}
-    for b in blocks:
-        for c in asides.intersection(b.chain):
-            held[c] = held.get(c, 0) + b.running
-    most = {c for c, n in held.items() if 2 * n > sum(b.running for b in blocks)}
-    rest = any(b.running and not b.heading and asides.isdisjoint(b.chain) for b in blocks)
+    if not asides:
+        return blocks
+    held = page.sums(blocks, lambda b: b.running)
+    most = {c for c in asides if 2 * held[c] > held[0]}
+    out = page.inside(asides.__contains__)
+    rest = any(b.running and not b.heading and not out[b.container] for b in blocks)
     if most or not rest:
-        begin = next((b for b in blocks if articles.intersection(b.chain)), None) or next((b for b in blocks if b.heading), None)
-        around = asides.intersection(begin.chain) if begin else set()
+        article = page.inside(articles.__contains__)
+        begin = next((b for b in blocks if article[b.container]), None) or next((b for b in blocks if b.heading), None)
+        around = asides.intersection(page.chain(begin.container)) if begin else set()
         asides = asides - ((around & most if rest else around) or (set() if begin and rest else most))
-    return [b for b in blocks if asides.isdisjoint(b.chain)]
+        out = page.inside(asides.__contains__)
+    return [b for b in blocks if not out[b.container]]
 
 
-def read_blocks(html: str) -> tuple[list[Block], list[str]]:
-    """Blocks of text outside of menus and the like, in page order, and the path of each container."""
-    blocks, paths = [], []
-    stack = [("", 0, False, False)]  # tag, container, left out, inside an article
-    paths.append("")
-    text, linked, in_link, at = [], 0, False, 0
+def read_blocks(html: str) -> tuple[list[Block], Page]:
+    """Blocks of text outside of menus and the like, in page order, and the page's containers."""
+    blocks, page = [], Page()
+    stack, open_tags = [("", 0, False, False)], {}  # tag, container, left out, inside an article
+    text, linked, in_link, drawing, at = [], 0, False, False, 0
     asides, articles = set(), set()
 
     def flush():
         nonlocal linked
         line = " ".join(unescape("".join(text)).split())
         if line and not stack[-1][2]:
-            blocks.append(Block(line, tuple(s[1] for s in stack), linked, stack[-1][0] == "h1"))
+            blocks.append(Block(line, stack[-1][1], linked, stack[-1][0] == "h1"))
         text.clear()
         linked = 0
 
     for m in TOKEN.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not drawing:
             text.append(html[at:m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
+        if tag == "svg":
+            # Pictures end at their own end tag, or where a block begins.
+            drawing = not m[2] and not m[4].endswith("/")
+            continue
         if tag in INLINE:
             in_link = not m[2] if tag == "a" else in_link
             if tag == "br":
                 text.append(" ")
             continue
+        if drawing and tag != "p" and tag not in CLOSE_P:
+            continue
+        drawing = False
         flush()
         in_link = False
         if m[2]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
+            while open_tags.get(tag):
+                name = stack.pop()[0]
+                open_tags[name] -= 1
+                if name == tag:
                     break
             continue
         if tag in VOID:
             continue
         if tag in ENDS and stack[-1][0] in ENDS[tag] or tag in CLOSE_P and stack[-1][0] == "p":
-            stack.pop()
+            open_tags[stack.pop()[0]] -= 1
             if tag == "tr" and stack[-1][0] == "tr":
-                stack.pop()
+                open_tags[stack.pop()[0]] -= 1
         _, parent, out, article = stack[-1]
+        if m[4] and (c := CLASS.search(m[4])):
+            name = tag + "".join("." + x for x in sorted(set(re.sub(r"\d+", "0", "".join(filter(None, c.groups())).lower().replace(">", "")).split())))
+        else:
+            name = tag
+        own = page.add(parent, tag, name)
         if not out:
             article = article or tag in ("article", "main")
             out = tag in ASIDE_TAGS or not article and tag in ("header", "footer")
             if tag == "article":
-                articles.add(len(paths))
+                articles.add(own)
             if tag not in ("html", "body", "article", "main") and _is_aside(tag, m[4], article):
-                asides.add(len(paths))
-        if m[4] and (c := CLASS.search(m[4])):
-            name = tag + "".join("." + x for x in sorted(set(re.sub(r"\d+", "0", "".join(filter(None, c.groups())).lower()).split())))
-        else:
-            name = tag
-        stack.append((tag, len(paths), out, article))
-        paths.append(f"{paths[parent]}>{name}" if parent else name)
-    text.append(html[at:])
+                asides.add(own)
+        stack.append((tag, own, out, article))
+        open_tags[tag] = open_tags.get(tag, 0) + 1
+    if not drawing:
+        text.append(html[at:])
     flush()
-    return _without_asides(blocks, asides, articles), paths
-
+    return _without_asides(blocks, page, asides, articles), page
 
-def _tag(path: str) -> str:
-    return path.rsplit(">", 1)[-1].split(".")[0]
 
-
-def _own_container(blocks: list[Block], paths: list[str]) -> tuple[int, ...] | None:
+def _own_container(blocks: list[Block], page: Page) -> list[int] | None:
     """The page's best container, with those around it, outermost first; None without running text.
 
     It starts from the innermost container with nearly all running text, or an article with most of it, and
     grows until nothing that belongs to the same part of the page is left outside.
     """
-    held: dict[int, int] = {}
-    chains: dict[int, tuple[int, ...]] = {}
-    for b in [b for b in blocks if not b.heading] or blocks:
-        for k, c in enumerate(b.chain):
-            held[c] = held.get(c, 0) + b.running
-            if c not in chains:
-                chains[c] = b.chain[:k + 1]
-    total = held.get(0, 0)
+    held = page.sums([b for b in blocks if not b.heading] or blocks, lambda b: b.running)
+    total = held[0]
     if not total:
         return None
-    tags = {c: _tag(paths[c]) for c in held}
-    frame = {c for c, t in tags.items() if t not in ENDS and t not in HEADINGS and t not in ("pre", "blockquote")}
-    fit = [c for c in frame if held[c] >= (0.5 if tags[c] in ("article", "main") else 0.9) * total]
-    around = chains[max(fit, key=lambda c: (len(chains[c]), -c))]
-    page = [c for c in around if tags[c] in ("", "html", "body")]
-    if len(page) == len(around):
+    tags = page.tags
+    is_frame = lambda c: tags[c] not in ENDS and tags[c] not in HEADINGS and tags[c] not in ("pre", "blockquote")
+    fit = [c for c, n in enumerate(held) if 2 * n >= total and is_frame(c) and n >= (0.5 if tags[c] in ("article", "main") else 0.9) * total]
+    around = page.chain(max(fit, key=lambda c: (page.depths[c], -c)))
+    top = [c for c in around if tags[c] in ("", "html", "body")]
+    if len(top) == len(around):
         return around
     text = [b for b in blocks if b.running or b.heading]
     # A title or paragraph that stands in no part of the page belongs to what follows it.
-    if any(b.chain[:-1] == tuple(page) and _tag(paths[b.chain[-1]]) in HEADINGS | {"p"} for b in text):
-        return tuple(page)
-    part = [b for b in text if around[len(page)] in b.chain]
+    if any(page.parents[b.container] == top[-1] and b.container and tags[b.container] in HEADINGS | {"p"} for b in text):
+        return top
+    many = page.sums(text, lambda b: 1)
     own = next((k for k, c in enumerate(around) if tags[c] == "article"), len(around) - 1)
-    while own > len(page) and not (around[own] in frame and all(around[own] in b.chain for b in part)):
+    while own > len(top) and not (is_frame(around[own]) and many[around[own]] == many[around[len(top)]]):
         own -= 1
     return around[:own + 1]
 
 
 def best_container(html: str) -> str | None:
     """Path of the container with the page's article; None without any running text."""
-    blocks, paths = read_blocks(html)
-    own = _own_container(blocks, paths)
-    return paths[own[-1]] if own else None
+    blocks, page = read_blocks(html)
+    own = _own_container(blocks, page)
+    return page.path(own[-1]) if own else None
 
 
 def main_text(html: str, ranked: list[str] | None) -> str:
@@ -207,20 +263,23 @@ def main_text(html: str, ranked: list[str] | None) -> str:
     A path fits if it holds the page's own best container.  Where the page's text is spread over several parts
     of the body, a path with a fifth of it will do.  If none fits, the page's own best container is taken.
     """
-    blocks, paths = read_blocks(html)
-    own = _own_container(blocks, paths)
+    blocks, page = read_blocks(html)
+    own = _own_container(blocks, page)
     total = sum(b.running for b in blocks)
-    spread = own and _tag(paths[own[-1]]) in ("", "html", "body")
-    for path in [*(ranked or []), *([paths[own[-1]]] if own else [])]:
-        wanted = {i for i, p in enumerate(paths) if p == path}
-        found = [b for b in blocks if not wanted.isdisjoint(b.chain)]
-        if found and (not own or not wanted.isdisjoint(own) or spread and 5 * sum(b.running for b in found) >= total):
+    spread = own and page.tags[own[-1]] in ("", "html", "body")
+    mine = {page.kinds[c] for c in own or []}
+    for kind in [*map(page.kind_of, ranked or []), *([page.kinds[own[-1]]] if own else [])]:
+        if kind is None or own and kind not in mine and not spread:
+            continue
+        wanted = page.inside(lambda c: page.kinds[c] == kind)
+        found = [b for b in blocks if wanted[b.container]]
+        if found and (not own or kind in mine or 5 * sum(b.running for b in found) >= total):
             return "\n".join(b.text for b in found)
     return ""
 
 
-#: Paths of a host that its pages try before they take their own.
-MOST_PATHS = 8
+#: Percent of a host's votes that a path needs, for the host's pages to try it before they take their own.
+FAIR_SHARE = 1
 #: Characters of winning paths that are broadcast at most; more are joined by host.
 MOST_BROADCAST = 32 << 20
 
@@ -239,7 +298,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url")
                          lambda b: [pa.array([best_container(h) if h else None for h in b.column("html").to_pylist()], pa.string())])
     counts = votes.where("vote is not null").groupBy("_host", "vote").agg(F.count("*").alias("n"))
     place = F.row_number().over(Window.partitionBy("_host").orderBy(F.desc("n"), F.length("vote"), "vote"))
-    ranked = counts.withColumn("place", place).where(F.col("place") <= MOST_PATHS).groupBy(F.col("_host").alias("_site"))
+    share = 100 * F.col("n") >= FAIR_SHARE * F.sum("n").over(Window.partitionBy("_host"))
+    ranked = counts.withColumn("place", place).withColumn("fair", share).where("fair").groupBy(F.col("_host").alias("_site"))
     winners = settle(ranked.agg(F.sort_array(F.collect_list(F.struct("place", "vote")))["vote"].alias("_paths")), "containers")
     size = winners.agg(F.sum(F.length(F.array_join("_paths", " ")) + F.length("_site") + 50)).first()[0] or 0
     named = pages.join(F.broadcast(winners) if size <= MOST_BROADCAST else winners, F.col("_host") == F.col("_site"), "left").drop("_host", "_site")

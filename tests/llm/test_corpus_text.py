@@ -219,6 +219,30 @@ def test_page_text_of_a_page_unlike_its_host(spark):
     assert {(r.text, r.container) for r in got} == {(long.strip(), "body>div")} and len(got) == 6
 
 
+def test_page_text_survives_odd_tags():
+    long = "Running text of the article. " * 9
+    frame = "<body><nav>Menu</nav><article><h1>Title</h1><p>{}" + long + "<p>End</article><footer>Foot</footer>"
+    for odd in ("<svg class=i />", "<svg><path d=''/><text>Drawn</text></svg>", "<svg><g>", "<svg-icon name=x></svg-icon>", "<a title=it's href=x></a>", "<title-bar></title-bar>", '<b title="a > b" x=\'>\'></b>', "</nav></x>"):
+        page = frame.format(odd) if odd != "<svg><g>" else frame.format("").replace("<p>End", "<svg><g><p>End")
+        assert html_text.main_text(page, [html_text.best_container(page)]) == "Title\n" + long.strip() + "\nEnd", odd
+
+
+def test_page_text_of_deep_pages_takes_linear_time():
+    import time
+    begin = time.time()
+    for inner in ("<div>", "<div class=a1><p>x", "<div></span></i></section>"):
+        page = inner * 50_000 + "<p>" + "Running text. " * 20
+        assert html_text.main_text(page, [html_text.best_container(page)]).endswith(("Running text. " * 20).strip())
+    assert time.time() - begin < 20
+
+
+def test_pages_try_every_common_layout_of_their_host(spark):
+    long = "Running text of the article. " * 9
+    rows = [(i, "http://a.example/x", f"<body><div class={chr(97 + i % 12)}><p>{long}</div><div class=z>Beside</div>") for i in range(48)]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 48 and {r.text for r in got} == {long.strip()}
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A dialogue invented for this test, with a null speaker, a null text and a forged end mark.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, None, "Yes"), (2, 0, "system", "Alone")]
@@ -229,6 +253,14 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert "<|im_start|>user name=bob\n" in ann.text and ann.text.count("<|im_start|>assistant") == 1
 
 
+def test_long_dialogues_stay_whole(spark):
+    # Made-up turns around the number where parts of 256 turns would end.
+    rows = [(1, t, "ab"[t % 2], f"turn {t}") for t in range(250, 262)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert sorted((r.speaker, r.part, r.n_turns) for r in chat.rotate_speakers(turns).collect()) == [("a", 0, 12), ("b", 0, 12)]
+    assert sorted((r.speaker, r.part, r.n_turns) for r in chat.rotate_speakers(turns, turns_per_part=256).collect()) == [("a", 0, 6), ("a", 1, 6), ("b", 0, 6), ("b", 1, 6)]
+
+
 def test_mixture_meets_feasible_margins(spark):
     rows = [(s, t, 100.0 * (i + 1)) for i, (s, t) in enumerate([(s, t) for s in "ab" for t in "xyz"])]
     cells = spark.createDataFrame(rows, "source string, topic string, tokens double")
