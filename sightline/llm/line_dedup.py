@@ -174,16 +174,17 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
     Lines are compared without white space around them.  Equal lines always count as repeats; lines of at
     least ``least_chars`` characters also do within ``most`` edits, shorter ones from :data:`FEW_CHARS` on within
     one, or if other lines connect them so.  The shorter of two lines decides.  Of each such group the first line stays, by ``doc_id`` and place in the text.  Blank lines stay, but a text
-    left with nothing else becomes empty.  Null texts stay null.  Rows that repeat a ``doc_id`` are the same
-    document, and ``n_removed_lines`` replaces a column of that name.
+    left with nothing else becomes empty.  Null texts stay null.  Rows that repeat a ``doc_id`` with its text
+    are the same document; those that share only the ``doc_id`` are documents of their own, in order of a hash of
+    their text.  Documents without ``doc_id`` come last.  ``n_removed_lines`` replaces a column of that name.
 
     Lines are known by 64-bit hashes in links and by 128 bits where equal ones are counted.
     """
     edge = F.lit(" \t\r\x0b\x0c")
     # Trimmed before they are exploded: a column made afterwards would be trimmed again at each use.
     trimmed = F.transform(F.split(F.col(text_col), "\n"), lambda line: F.trim(line, edge))
-    every = docs.select("doc_id", F.posexplode(trimmed).alias("at", "line")).where("line <> ''")
-    spots = settle(every.select("doc_id", "at", F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")), "lines")
+    every = docs.select("doc_id", F.hash(text_col).alias("tie"), F.posexplode(trimmed).alias("at", "line")).where("line <> ''")
+    spots = settle(every.select("doc_id", "tie", "at", F.xxhash64("line").alias("node"), F.xxhash64(F.lit(1), "line").alias("check")), "lines")
     long = every.where(F.length("line") >= least_chars).select(F.xxhash64("line").alias("node"), "line")
     links = similar_lines(long, most)
     if most:
@@ -192,16 +193,17 @@ def remove_repeated_lines(docs: DataFrame, most: int = 2, least_chars: int = 32,
         links = links.unionAll(similar_short_lines(short))
     groups = components(links).select(F.col("id").alias("_id"), "component")
 
-    lines = spots.groupBy("node", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "tie", "at")
+    lines = spots.groupBy("node", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     named = lines.join(groups, F.col("node") == F.col("_id"), "left").where("n > 1 or component is not null")
     repeated = settle(named.select("node", "check", "first", F.coalesce("component", "node").alias("group"), F.when(F.col("component").isNull(), F.col("check")).alias("alone")), "repeats")
     best = repeated.groupBy("group", "alone").agg(F.min("first").alias("kept")).select(F.col("group").alias("_group"), F.col("alone").alias("_alone"), "kept")
     winners = repeated.join(best, (F.col("group") == F.col("_group")) & F.col("alone").eqNullSafe(F.col("_alone"))).select(F.col("node").alias("_node"), F.col("check").alias("_check"), "kept")
     met = likely_in(spots, F.col("node"), repeated.select("node")).join(winners, (F.col("node") == F.col("_node")) & (F.col("check") == F.col("_check")))
-    gone = met.where(F.struct("doc_id", "at") != F.col("kept")).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("at").alias("_gone"))
+    gone = met.where(place != F.col("kept")).groupBy(F.col("doc_id").alias("_doc"), F.col("tie").alias("_tie")).agg(F.collect_set("at").alias("_gone"))
 
     rows = without(docs, ["n_removed_lines"])
-    rows = rows.join(gone, F.col("doc_id") == F.col("_doc"), "left")
+    rows = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash(text_col) == F.col("_tie")), "left")
     cut = _cut(F.col(f"`{text_col}`"), F.col("_gone"))
     return rows.select(*[cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_removed_lines"],
                        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed_lines"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import NOT_SPACE, find_words
+from sightline.llm.arrays import NOT_SPACE, find_words, slices
 from sightline.llm.frames import likely_in, settle, with_results, without
 from sightline.llm.graph import components
 from sightline.llm.signatures import Plan, describe, shingle_sets, similarity
@@ -59,8 +59,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
         own = None
         for batch in batches:
             links = []
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for lo, hi in slices(batch.column("text")):
+                rows = batch.slice(lo, hi - lo)
                 sets = shingle_sets(find_words(rows.column("text"), NOT_SPACE), shingle)
                 for hub, node, is_node, found in zip(rows.column("hub").to_pylist(), rows.column("id").to_pylist(), rows.column("is_node").to_pylist(), sets):
                     if not is_node:
@@ -116,8 +116,8 @@ def _confirm_parts(asked: DataFrame, nodes: DataFrame, texts: DataFrame, shingle
         now, sets = None, []
         for batch in batches:
             links = []
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for lo, hi in slices(batch.column("text")):
+                rows = batch.slice(lo, hi - lo)
                 found = shingle_sets(find_words(rows.column("text"), NOT_SPACE), shingle)
                 for group, part, node, asks, own in zip(*[rows.column(c).to_pylist() for c in ("group", "part", "id", "asks")], found):
                     if (group, part) != now:
@@ -131,6 +131,19 @@ def _confirm_parts(asked: DataFrame, nodes: DataFrame, texts: DataFrame, shingle
     return dealt.mapInArrow(compare, "node long, hub long")
 
 
+def _keys(docs: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_key``, a number for each document: its ``doc_id``, or one made from its text.
+
+    The latter goes to documents without ``doc_id``, and to those that share one with another text, except one of them.
+    """
+    own = F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text_col), F.lit(1 << 61))
+    named = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("_id"))
+    shared = settle(named.agg(F.min(F.xxhash64(text_col)).alias("_least"), F.max(F.xxhash64(text_col)).alias("_last")).where("_least <> _last").select("_id", "_least"), "shared-ids")
+    docs = docs.join(shared, F.col("doc_id").cast("long") == F.col("_id"), "left")
+    other = F.col("doc_id").isNull() | (F.xxhash64(text_col) != F.coalesce("_least", F.xxhash64(text_col)))
+    return docs.withColumn("_key", F.when(other, own).otherwise(F.col("doc_id").cast("long"))).drop("_id", "_least")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every document.
 
@@ -138,11 +151,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     ``shingle`` words, or of its one shorter run.  Two documents are linked when they share at least ``percent``
     of all shingles of either; ``component_id`` is the smallest ``doc_id`` that links lead to and ``kept`` marks
     that document.  Null and wordless texts are linked with nothing.  Repeated rows
-    share a group and are all kept or all not.  ``doc_id`` is an integer; a document without one goes by a large
-    number made from its text, so that others of its group stay before it.  Columns of these names are replaced.
+    share a group and are all kept or all not.  ``doc_id`` is an integer; a document without one, or with one that
+    another text has too, goes by a large number made from its text, so that others of its group stay before it.  Columns of these names are replaced.
     """
     plan, least = Plan(shingle, BANDS, ROWS), percent / 100 - MARGIN
-    docs = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1) - F.pmod(F.xxhash64(text_col), F.lit(1 << 61))))
+    docs = _keys(docs, text_col)
     texts = docs.select(F.col("_key").alias("doc_id"), F.col(text_col).alias("text"))
     found = with_results(texts, "text", "n_shingles long, set_id binary, bands array<long>, packed array<long>", lambda b: describe(b.column("text"), plan)).drop("text")
     found = settle(found, "signatures")

@@ -140,6 +140,26 @@ def test_repeated_lines_go_and_first_ones_stay(docs):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_rows_that_share_or_lack_an_id(spark):
+    line, own = "A line that stands in every document", "A line of this one alone, found nowhere"
+    rows = [(1, line), (1, line + "\n" + own), (2, line + "\n" + own[::-1]), (None, line + "\n" + own.upper()), (None, own.title())]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    left = sorted(x for r in got for x in r.text.split("\n") if x)
+    assert left == sorted([line, own, own[::-1], own.upper(), own.title()])
+
+
+def test_groups_of_rows_that_share_an_id(spark):
+    a, b, c = (prose(i, 50) for i in (1, 2, 3))
+    rows = [(1, a), (1, b), (1, b), (2, b + " end"), (3, c), (None, a)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    groups = {}
+    for r in got:
+        groups.setdefault(r.component_id, set()).add(r.text[:20])
+    assert sorted(map(sorted, groups.values())) == sorted([[a[:20]], [b[:20]], [c[:20]]])
+
+
 def test_similar_lines_find_every_close_pair(spark):
     r = random.Random(5)
     base = ["".join(r.choice("abcdefgh ") for _ in range(r.randint(33, 45))) for _ in range(40)]
@@ -275,3 +295,19 @@ def test_mixture_keeps_every_row_and_never_draws_empty_text(docs):
     assert len(got) == docs.count() and all(0 <= r.probability <= 1 for r in got)
     assert not any(r.kept for r in got if not (r.text or "").strip())
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_every_stage_keeps_columns_named_like_results(spark, tmp_path):
+    rows = [(i, prose(i, 60), "en", "web", f"mine {i}", i) for i in range(12)] + [(12, prose(3, 60), "en", "web", "mine 12", 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score string, kept long")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("1", prose(5, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    gone = {"line dedup": {12}, "near-duplicate removal": {12}, "benchmark decontamination": {5}}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        found = {r.doc_id: (r.score, r.kept) for r in got.collect()}
+        assert all(found[i] == (f"mine {i}", i) for i in found)
+        assert name not in gone or found.keys() == set(range(13)) - gone[name]
+    drawn = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert {r.score for r in drawn.collect()} <= {f"mine {i}" for i in range(13)}
