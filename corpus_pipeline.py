@@ -6,6 +6,9 @@ All but the last return the columns of ``documents``; ``n_chars`` follows the te
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,34 +21,57 @@ from sightline.llm.quality_classifier import score_quality, train
 from sightline.session import read_table
 
 
+#: Columns that the stages read; others only travel along.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def keeps_columns(stage: Callable) -> Callable:
+    """Run a stage with the columns that it doesn't read under names that no result has, and name them back.
+
+    A column of the last stage's input that is named like one of its results gives way to it.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c if c in READ else f"_own_{i}": c for i, c in enumerate(docs.columns)}
+        rows = stage(spark, docs.select([F.col(f"`{c}`").alias(n) for n, c in names.items()]), sf_dir)
+        results = {c.lower() for c in rows.columns if c not in names}
+        return rows.select([F.col(c).alias(names.get(c, c)) for c in rows.columns if c not in names or names[c].lower() not in results])
+    return run_stage
+
+
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length of the text as it is now."""
     kind = dict(docs.dtypes).get("n_chars")
     return (rows.withColumn("n_chars", F.length("text").cast(kind)) if kind else rows).select(docs.columns)
 
 
+@keeps_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model).where("predicted = 1").select(docs.columns)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; those that held nothing else are copies and go."""
     rows = remove_repeated_lines(docs).where((F.col("n_removed_lines") == 0) | (F.col("text") != ""))
     return _as_documents(rows, docs)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and one row of each document."""
     return near_duplicate_groups(docs).where("kept").dropDuplicates(["component_id"]).select(docs.columns)
 
 
+@keeps_columns
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages; those that were mostly such passages go."""
     return _as_documents(remove_passages(find_passages(docs, read_table(spark, sf_dir, "benchmark"))), docs)
 
 
+@keeps_columns
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the target shares of source, language and topic, with their weights."""
     return mix(docs).where("kept").drop("kept")
