@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from pyspark.sql.window import Window
 
 from sightline.functions.text import round_half_up
 from sightline.operators.cleaning import null_counts, null_summary  # re-exported profiles
+from sightline.session import settle, ship_package
 
 __all__ = [
     "approx_distinct_counts", "approx_quartiles", "auto_bins", "box_stats", "density_by_group",
@@ -62,19 +66,24 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Sequence[float]
                     value: str = "value") -> DataFrame:
     """Exact quantiles by linear interpolation at rank (n-1)p, per group of ``keys``.
 
-    Values are first counted per distinct value (partially aggregated per
-    task); a window sorted by value gives each distinct value its rank range,
-    and the values at the two ranks around (n-1)p are interpolated.  The sort
-    spills to disk, so a group with many distinct values needs no more memory
-    than a sort, unlike an in-memory percentile map.  Returns ``keys``, ``n``
-    and one column ``q0, q1, ...`` per probability.
+    Values are counted per distinct value (partially aggregated per task) and
+    dealt out in ranges, so that many tasks share a column however long it is.
+    The totals of the ranges tell in which of them a wanted rank lies, and only
+    those are put in order.  Returns ``keys``, ``n`` and one column ``q0, q1, ...``
+    per probability; groups without values have no row.
     """
     v = F.col(value)
     counts = long.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    n = F.sum("_c").over(Window.partitionBy(*keys))
-    ranked = ranked.withColumn("_n", n)
+    # The ranges are written down, since they are read twice and must not change in between.
+    ranges = settle(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()), "quantiles")
+    totals = ranges.groupBy(*keys, "_part").agg(F.sum("_c").alias("_s"))
+    totals = totals.withColumn("_end", F.sum("_s").over(Window.partitionBy(*keys).orderBy("_part"))).withColumn("_n", F.sum("_s").over(Window.partitionBy(*keys)))
+    start = F.col("_end") - F.col("_s")
+    inside = [(start <= rank) & (rank < F.col("_end")) for p in probs for rank in (F.floor((F.col("_n") - 1).cast("double") * float(p)), F.ceil((F.col("_n") - 1).cast("double") * float(p)))]
+    wanted = totals.where(reduce(lambda x, y: x | y, inside)).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_part").alias("_at"), start.alias("_start"), "_n")
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)], F.col("_part") == F.col("_at"))
+    w = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranges.join(wanted, same).withColumn("_hi", F.col("_start") + F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
@@ -293,7 +302,8 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int | None = 10) -> Data
         return out
     long = _long_form(df, cols, "double").where(F.col("value").isNotNull())
     rng = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    counts = (long.join(rng, "column")
+    # One row a column: sent to every task, so that no value moves.
+    counts = (long.join(F.broadcast(rng), "column")
               .withColumn("bin", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins))
               .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -305,15 +315,26 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int | None = 10) -> Data
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def _kernel_sums(batches, key: str, points: int):
+    """Per batch and group: the kernels of all its values, summed at each grid point."""
+    for batch in batches:
+        for name, own in batch.groupby(key, dropna=False, sort=False):
+            first = own.iloc[0]
+            grid, total = first["_lo"] + np.arange(points) * first["_step"], np.zeros(points)
+            x, weight = own["_x"].to_numpy(), own["_w"].to_numpy()
+            for i in range(0, len(x), 4096):
+                total += weight[i:i + 4096] @ np.exp(-(grid - x[i:i + 4096, None]) ** 2 / (2 * first["_h"] ** 2))
+            yield pd.DataFrame({key: [None if pd.isna(name) else name] * points, "grid_index": np.arange(points, dtype=np.int32), "x": grid, "part": total * first["_norm"]})
+
+
 def density_by_group(df: DataFrame, group: str | None, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on an even grid of ``points`` from the group's min to max.
 
-    Bandwidth ``h = s * n^(-1/5)`` per group.  One job: values are counted per
-    (group, distinct value), each group's statistics (one row per group) are
-    joined back, and every distinct value adds its weighted kernel to each
-    grid point, summed with a partial aggregation per task.  The grid size is
-    a parameter, not data-dependent.  Groups with fewer than two distinct
-    values (no spread) give no rows.
+    Bandwidth ``h = s * n^(-1/5)`` per group.  Values are counted per (group,
+    distinct value), each group's statistics (one row per group) are joined
+    back, and tasks add up the kernels of whole batches: only one sum per group
+    and grid point leaves a batch.  Groups with fewer than two distinct values
+    (no spread) give no rows.
     """
     # Without a group, every value belongs to one constant group whose statistics are a single
     # row, joined by broadcast (a one-row side: no shuffle of the values).
@@ -332,13 +353,12 @@ def density_by_group(df: DataFrame, group: str | None, col: str, points: int = 2
     w, t = weights.alias("w"), (st if group else F.broadcast(st)).alias("t")
     joined = w.join(t, F.col(f"w.{k}").eqNullSafe(F.col(f"t.{k}"))).select(
         F.col(f"w.{k}").alias(k), "_x", "_w", "_h", "_lo", "_step", "_norm")
-    g = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
-    grid_x = F.col("_lo") + F.col("grid_index") * F.col("_step")
-    contrib = F.col("_w") * F.exp(-F.pow(grid_x - F.col("_x"), 2) / (F.lit(2.0) * F.col("_h") * F.col("_h")))
-    return (joined.select(*keys, "_x", "_w", "_h", "_lo", "_step", "_norm", g)
-            .groupBy(*keys, "grid_index")
-            .agg(F.first(grid_x).alias("x"), (F.sum(contrib) * F.first("_norm")).alias("density"))
-            .select(*([group] if group else []), F.col("grid_index").cast("int"), "x", "density"))
+    ship_package(df.sparkSession)
+    kind = joined.schema[k].dataType
+    sums = joined.mapInPandas(lambda batches: _kernel_sums(batches, k, points), T.StructType(
+        [T.StructField(k, kind), *T.StructType.fromDDL("grid_index int, x double, part double").fields]))
+    found = sums.groupBy(*keys, "grid_index").agg(F.first("x").alias("x"), F.sum("part").alias("density"))
+    return found.select(*([group] if group else []), "grid_index", "x", "density")
 
 
 def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:

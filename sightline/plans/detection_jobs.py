@@ -16,7 +16,7 @@ from sightline.operators.neighbours import BOX, FRAME_KEY, person_context
 from sightline.operators.tracks import object_tracks
 from sightline.operators.warehouse_ops import existing_ids
 from sightline.schemas import WAREHOUSE_COLUMNS
-from sightline.session import read_table
+from sightline.session import read_table, settle
 
 STAGED = "staged_detections"
 
@@ -113,7 +113,8 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     five = ["objects_per_class", "people_per_video", "mean_area_per_class", "colors_per_class",
             "objects_per_window"]
     cols = sorted({c for r in five for c in REPORT_COLUMNS[r]})
-    return reports.reports_as_rows(reports.run_reports(warehouse_rows(spark, data_dir, cols)))
+    # Cleaned once and written down, as every report reads the rows.
+    return reports.reports_as_rows(reports.run_reports(settle(warehouse_rows(spark, data_dir, cols), "reports")))
 
 
 def run_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ import pytest
 
 from sightline.plans import detection_jobs as dj
 from sightline.plans import event_jobs as ej
+from sightline.operators.detections import classify_frames
+from sightline.sources.frame_store import store_frames
+from sightline.session import new_run_dir, read_table
+from conftest import rows_of
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -69,3 +73,19 @@ def test_detections_shuffle_model_output_once(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The frame join shuffles both sides once; dropping repeated rows reuses that partitioning.
     assert exchanges(text) == 2, text
+
+
+def test_pixels_of_stored_frames_never_move(spark, small_dir):
+    frames = read_table(spark, small_dir, "video_frames")
+    raw, classes = (read_table(spark, small_dir, t) for t in ("frame_detections", "object_classes"))
+    stored = store_frames(frames, "default.stored_frames", f"{new_run_dir(spark, 'frames')}/frames", 8)
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = classify_frames(stored, raw, classes)
+        moved = lambda df: [x for x in re.findall(r"Exchange\n(?:.*\n)*?Arguments", df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))[:10**7]) if "pixels" in x]
+        assert moved(classify_frames(frames, raw, classes)) and not moved(found)
+        assert rows_of(found) == rows_of(classify_frames(frames, raw, classes))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
