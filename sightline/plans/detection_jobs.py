@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.text import source_basename
 from sightline.operators import cleaning, profiling, reports
-from sightline.operators.neighbours import BOX, FRAME_KEY, person_context
+from sightline.operators.neighbours import BOX, FRAME_KEY, objects_together, person_context
 from sightline.operators.tracks import object_tracks
 from sightline.operators.warehouse_ops import existing_ids
 from sightline.schemas import WAREHOUSE_COLUMNS
@@ -165,6 +165,11 @@ def run_person_context(spark: SparkSession, data_dir: str) -> DataFrame:
         staged(spark, data_dir), columns=[*FRAME_KEY, "class_id", "class_name", *BOX]))
 
 
+def run_objects_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of objects appear in the same frame, and how much more often than by chance."""
+    return objects_together(cleaning.transform_detections(staged(spark, data_dir), columns=[*FRAME_KEY, "class_name"]))
+
+
 def run_staging_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each staging run was written relative to the run dates of its rows."""
     return cleaning.staging_lag(staged(spark, data_dir))

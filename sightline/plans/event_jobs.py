@@ -33,6 +33,11 @@ def run_daily_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.daily_violations(read_table(spark, data_dir, LOG))
 
 
+def run_violation_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of a device that follow each other closely, joined into incidents."""
+    return ev.violation_incidents(read_table(spark, data_dir, LOG))
+
+
 def run_evidence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged events whose evidence image is named wrongly or shared with another event."""
     return ev.evidence_audit(read_table(spark, data_dir, LOG))

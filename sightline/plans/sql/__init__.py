@@ -13,7 +13,7 @@ _HERE = Path(__file__).parent
 _WAREHOUSE_REPORTS = {
     "objects_per_class", "people_per_video", "mean_area_per_class",
     "objects_per_window", "detections_per_class", "class_time_profile", "load_manifest",
-    "detection_summary", "person_context",
+    "detection_summary", "person_context", "objects_together",
 }
 
 

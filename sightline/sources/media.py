@@ -1,15 +1,12 @@
-"""Image and video files as frames tables."""
+"""Image files as frames tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.images import decode_png, split_png_stream
 from sightline.functions.text import source_basename
 from sightline.session import ship_package
 
@@ -44,9 +41,10 @@ def scan_images(spark: SparkSession, folder: str) -> DataFrame:
     Spark's image source decodes (BGR order, 1, 3 or 4 channels); frames are
     brought to 3 channels.  Files that do not decode keep a row with reason
     ``corrupt`` and no pixels; :func:`accepted` and :func:`rejected` split them.
+    A file that ends within its pixels has no row.
     """
     ship_package(spark)
-    img = spark.read.format("image").option("dropInvalid", False).load(folder)
+    img = spark.read.format("image").option("dropInvalid", False).option("ignoreCorruptFiles", True).load(folder)
     flat = img.select(source_basename(F.col("image.origin")).alias("source_id"),
                       F.col("image.width").alias("width"), F.col("image.height").alias("height"),
                       F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
@@ -59,36 +57,3 @@ def accepted(scanned: DataFrame) -> DataFrame:
 
 def rejected(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("reason").isNotNull()).select("source_id", "reason")
-
-
-def png_stream_decoder(data: bytes):
-    """Frames of a motion-PNG file: (width, height, BGR bytes) per image, in order."""
-    for img in split_png_stream(data):
-        px, w, h = decode_png(img)
-        yield w, h, px
-
-
-def video_to_frames(spark: SparkSession, folder: str,
-                    decoder: Callable = png_stream_decoder, fps: float = 30.0) -> DataFrame:
-    """Video files expanded into frames numbered from 0; ``timestamp_sec`` is frame / fps.
-
-    ``decoder(bytes)`` yields ``(width, height, bgr_bytes)`` per frame and is
-    the caller's choice of codec.  Each file is decoded in one task; long
-    videos are best segmented upstream.
-    """
-    ship_package(spark)
-    files = spark.read.format("binaryFile").load(folder).select(
-        source_basename(F.col("path")).alias("source_id"), "content")
-
-    def expand(batches):
-        for pdf in batches:
-            rows = []
-            for sid, content in zip(pdf["source_id"], pdf["content"]):
-                for i, (w, h, px) in enumerate(decoder(content)):
-                    rows.append({"source_type": "video", "source_id": sid, "frame_number": i,
-                                 "timestamp_sec": i / fps, "frame_width": w, "frame_height": h, "pixels": px})
-            yield pd.DataFrame(rows, columns=["source_type", "source_id", "frame_number", "timestamp_sec",
-                                              "frame_width", "frame_height", "pixels"])
-
-    return files.mapInPandas(expand, "source_type string, source_id string, frame_number int, "
-                                     "timestamp_sec double, frame_width int, frame_height int, pixels binary")

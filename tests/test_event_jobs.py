@@ -17,6 +17,7 @@ CASES = [
     ("advance_ledger", jobs.run_advance_ledger),
     ("load_event_table", jobs.run_load_event_table),
     ("evidence_audit", jobs.run_evidence_audit),
+    ("violation_incidents", jobs.run_violation_incidents),
 ]
 
 

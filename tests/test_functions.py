@@ -273,12 +273,11 @@ def test_png_round_trip_and_filters():
 
     import numpy as np
 
-    from sightline.functions.images import PNG_SIGNATURE, _chunk, decode_png, encode_png, split_png_stream
+    from sightline.functions.images import PNG_SIGNATURE, _chunk, decode_png, encode_png
     rng = np.random.default_rng(5)
     img = rng.integers(0, 256, size=(7, 5, 3), dtype=np.uint8)
     png = encode_png(img.tobytes(), 5, 7)
     assert decode_png(png) == (img.tobytes(), 5, 7)
-    assert [decode_png(p)[0] for p in split_png_stream(png + png)] == [img.tobytes()] * 2
     # Rows filtered with Sub and Up, built by hand for this test.
     rgb = img[:, :, ::-1].reshape(7, 15).astype(np.int32)
     rows = []
