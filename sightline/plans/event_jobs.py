@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import events as ev
-from sightline.session import new_run_dir, read_table, table_path
+from sightline.session import new_run_dir, read_table, same_place, stored_at, table_path
 from sightline.sources import events_io
 
 LOG = "violation_log"
@@ -45,16 +45,26 @@ def run_evidence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_table: str,
                 events_location: str, ledger_out: str, work_dir: str, fmt: str = "csv",
-                ledger_fmt: str = "parquet", database_location: str | None = None) -> DataFrame:
+                ledger_fmt: str = "parquet", database_location: str | None = None,
+                ledger_table: str | None = None) -> DataFrame:
     """One loader run: dedup the log, skip sent events, load the rest, write the advanced ledger.
 
     The new events are written once to ``work_dir`` (cutting the lineage), then
     appended with normalised paths to the external events table and added in
     raw form to the ledger, which is written to ``ledger_out`` (a new path: a
     ledger is never overwritten while it is being read).  The log is read as
-    ``fmt``; the ledger is read and written as ``ledger_fmt``.  Returns the
-    loaded rows as they went into the table.
+    ``fmt``; the ledger is read and written as ``ledger_fmt``.  ``ledger_table``
+    names a catalog table that always shows the current ledger (Parquet): once
+    it exists the ledger is read where it lies, and ``ledger_path`` only serves
+    the first run.  Returns the loaded rows as they went into the table.
     """
+    if ledger_table:
+        if ledger_fmt != "parquet":
+            raise ValueError("a ledger with a catalog table is kept as Parquet")
+        # A run that had switched the table before it was started again has no more need of the old ledger.
+        current = stored_at(spark, ledger_table)
+        if current and not same_place(current, ledger_out):
+            ledger_path = current
     if ledger_out.rstrip("/") == ledger_path.rstrip("/"):
         raise ValueError("write the advanced ledger to a new path, not over the one being read")
     log, ledger = events_io.read_log_and_ledger(spark, log_path, ledger_path, fmt, ledger_fmt)
@@ -73,15 +83,18 @@ def sync_events(spark: SparkSession, log_path: str, ledger_path: str, events_tab
     if not events_io.is_done(spark, f"{work_dir}/_ledger"):
         ev.advance_ledger(ledger, loaded_raw).write.mode("overwrite").format(ledger_fmt).save(ledger_out)
         events_io.mark_done(spark, f"{work_dir}/_ledger")
+    if ledger_table:
+        events_io.switch_ledger(spark, ledger_table, ledger_out)
     return ev.normalize_event_paths(loaded_raw)
 
 
-def _run_sync(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, str]:
+def _run_sync(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     run = new_run_dir(spark, "sync_events")
     table = f"{EVENTS_DB}.events_{run.rsplit('/', 1)[-1]}"
     loaded = sync_events(spark, table_path(data_dir, LOG), table_path(data_dir, LEDGER), table,
-                         f"{run}/events_table", f"{run}/ledger", run, fmt="parquet", database_location=f"{run}/db")
-    return loaded, table, f"{run}/ledger"
+                         f"{run}/events_table", f"{run}/ledger", run, fmt="parquet", database_location=f"{run}/db",
+                         ledger_table=f"{table}_sent")
+    return loaded, f"{table}_sent"
 
 
 def run_sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +103,8 @@ def run_sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_advance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sent ledger after one loader run, read back from where the run wrote it."""
-    _, _, ledger = _run_sync(spark, data_dir)
-    return spark.read.parquet(ledger)
+    """The sent ledger after one loader run, by the table that names the current one."""
+    return spark.table(_run_sync(spark, data_dir)[1])
 
 
 def run_load_event_table(spark: SparkSession, data_dir: str) -> DataFrame:

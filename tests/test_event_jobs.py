@@ -85,3 +85,36 @@ def test_event_times_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2024-03-10 02:30:00"] * 2 + [None]
+
+
+@pytest.mark.parametrize("stop_at", ["append_events_once", "switch_ledger"])
+def test_ledger_table_shows_the_old_or_the_new_ledger(spark, tmp_path, monkeypatch, stop_at):
+    from sightline.schemas import EVENT_SCHEMA
+    from sightline.sources import events_io
+
+    # Events made up for this test.
+    events = [("EDGE-1", "laptop", f"laptop_{i}.jpg", "Hall", "NIVEL ALTO", "2024-10-14 00:38:11") for i in range(3)]
+    sent = f"default.sent_{stop_at}"
+
+    def run(n, name):
+        log = str(tmp_path / f"log{n}")
+        spark.createDataFrame(events[:n], EVENT_SCHEMA).write.mode("overwrite").parquet(log)
+        return jobs.sync_events(spark, log, str(tmp_path / "none"), f"ledger_test.{stop_at}", str(tmp_path / "table"), str(tmp_path / f"ledger_{name}"),
+                                str(tmp_path / name), fmt="parquet", ledger_table=sent).count()
+
+    def stored():
+        return sorted(r.imagen for r in spark.table(sent).collect())
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped for this test")
+
+    assert run(1, "first") == 1 and stored() == ["laptop_0.jpg"]
+    with monkeypatch.context() as m:
+        m.setattr(events_io, stop_at, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(3, "second")
+    assert stored() == ["laptop_0.jpg"]
+    for _ in range(2):  # restarted, and then once more after it had ended
+        assert run(3, "second") == 2 and len(stored()) == 3
+    assert run(3, "third") == 0 and len(stored()) == 3
+    assert spark.table(f"ledger_test.{stop_at}").count() == 3
