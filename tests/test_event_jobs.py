@@ -118,3 +118,26 @@ def test_ledger_table_shows_the_old_or_the_new_ledger(spark, tmp_path, monkeypat
         assert run(3, "second") == 2 and len(stored()) == 3
     assert run(3, "third") == 0 and len(stored()) == 3
     assert spark.table(f"ledger_test.{stop_at}").count() == 3
+
+
+def test_an_event_logged_very_often_uses_several_tasks(spark):
+    from pyspark.sql import functions as F
+    from sightline.operators.events import unsent_events
+    from sightline.schemas import EVENT_COLUMNS
+
+    # Made up for this test: one unsent event on most rows of the log, beside many others of which half are sent.
+    often = spark.range(0, 60000, 1, 8).select(*[F.lit("often").alias(c) for c in EVENT_COLUMNS])
+    others = spark.range(2000).select(*[F.concat(F.lit(c), F.col("id")).alias(c) for c in EVENT_COLUMNS])
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    was = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        left = unsent_events(often.unionAll(others), others.where("dispositivo LIKE '%0' OR dispositivo LIKE '%5'"))
+        by_task = left.where("dispositivo = 'often'").select(F.spark_partition_id().alias("task")).collect()
+        assert len(by_task) == 60000 and left.count() == 60000 + 1600
+        assert len({r.task for r in by_task}) > 1
+    finally:
+        for k, v in was.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
