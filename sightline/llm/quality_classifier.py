@@ -24,10 +24,11 @@ RUNS = (3, 4)  # characters
 
 
 class Features(NamedTuple):
-    """Buckets of all features of a batch, text after text, and the offsets between texts."""
+    """Buckets of all features of a batch, text after text (-1 between texts)."""
 
     buckets: np.ndarray
-    offsets: np.ndarray
+    offsets: np.ndarray  # between texts
+    counts: np.ndarray   # features of each text
 
 
 def features(column: pa.Array) -> list[Features]:
@@ -38,7 +39,7 @@ def features(column: pa.Array) -> list[Features]:
     own = words.hashes >> shift
     again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
     own[np.setdiff1d(again, words.first)] = 0
-    out = [Features(own.astype(np.int32), words.first)]
+    out = [Features(own.astype(np.int32), words.first, np.diff(words.first))]
     data, offsets = text_bytes(column)
     chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
@@ -54,7 +55,7 @@ def features(column: pa.Array) -> list[Features]:
         for back in range(1, size):
             at = begins[1:-1] - back
             h[at[(at >= 0) & (at < n)]] = -1
-        out.append(Features(h, np.minimum(begins, n)))
+        out.append(Features(h, np.minimum(begins, n), np.maximum(np.diff(begins) - size + 1, 0)))
     return out
 
 
@@ -99,31 +100,39 @@ class SubwordModel:
 def score_texts(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability of label 1 for every text; 0 for a text without words."""
     total, count = np.zeros(len(column)), np.zeros(len(column))
-    for k, (buckets, offsets) in enumerate(features(column)):
+    for k, (buckets, offsets, counts) in enumerate(features(column)):
         own = np.append(weights[k << BUCKET_BITS:(k + 1) << BUCKET_BITS], np.float32(0))  # -1 finds the 0
         sums = np.concatenate([[0], np.cumsum(own[buckets], dtype=np.float64)])
         total += sums[offsets[1:]] - sums[offsets[:-1]]
-        count += np.diff(offsets)
-        words = np.diff(offsets) if k == 0 else words
+        count += counts
+        words = counts if k == 0 else words
     return np.where(words > 0, 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + bias, -40, 40))), 0.0)
 
 
-def _training_rows(batches):
-    for batch in batches:
-        for i in range(len(batch)):
-            parts = features(batch.column("text").slice(i, 1))
-            ids = np.concatenate([b[b >= 0].astype(np.int64) + (k << BUCKET_BITS) for k, (b, _) in enumerate(parts)])
-            ids, counts = np.unique(ids, return_counts=True)
-            share = (counts / max(1, sum(len(b) for b, _ in parts))).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([ids.astype(np.int32).tobytes()]), pa.array([share.tobytes()]), batch.column("label").slice(i, 1)], names=["ids", "share", "label"])
+def _training_rows(most: int):
+    """The ``most`` most frequent features of each whole text, with their shares of all its features."""
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                parts = features(batch.column("text").slice(i, 1))
+                ids = np.concatenate([b[b >= 0].astype(np.int64) + (k << BUCKET_BITS) for k, (b, _, _) in enumerate(parts)])
+                ids, counts = np.unique(ids, return_counts=True)
+                top = np.sort(np.argsort(-counts, kind="stable")[:most])
+                share = (counts[top] / max(1, sum(p.counts[0] for p in parts))).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([ids[top].astype(np.int32).tobytes()]), pa.array([share.tobytes()]), batch.column("label").slice(i, 1)], names=["ids", "share", "label"])
+    return run
 
 
-def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_class: int = 1500) -> SubwordModel:
-    """Fit on at most ``per_class`` documents of each label; whole texts are reduced to features by the executors."""
+def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", per_class: int = 1500, most_features: int = 1 << 14) -> SubwordModel:
+    """Fit on at most ``per_class`` documents of each label; whole texts are reduced to features by the executors.
+
+    A document teaches with its ``most_features`` most frequent features, which only very long texts exceed, so
+    that the sample stays under 400 MB however long its texts are.
+    """
     ship_package(docs.sparkSession)
     sample, share = labelled_sample(docs, labels, label_col, per_class)
     rows = [(np.frombuffer(r.ids, np.int32), np.frombuffer(r.share, np.float32), r.label)
-            for r in sample.mapInArrow(_training_rows, "ids binary, share binary, label int").collect()]
+            for r in sample.mapInArrow(_training_rows(most_features), "ids binary, share binary, label int").collect()]
     rows = sorted((r for r in rows if len(r[0])), key=lambda r: (r[2], len(r[0]), r[0].tobytes()))
     model = SubwordModel()
     if rows:

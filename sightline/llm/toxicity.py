@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.arrays import ALPHANUMERIC, BLOCK, LOWER, Words, find_words
-from sightline.llm.frames import with_results
+from sightline.llm.arrays import ALPHANUMERIC, BLOCK, LOWER, Words, find_words, slices
+from sightline.llm.frames import settle, with_results
 from sightline.llm.samples import labelled_sample
 from sightline.session import ship_package
 
@@ -171,14 +171,19 @@ class RecurrentModel:
         projected = self.project(self.word_vectors(v))
         return np.concatenate([self.forward(projected, spread(v.place, begins[i:i + batch], stops[i:i + batch])) for i in range(0, len(begins), batch)]), first
 
-    def score(self, column: pa.Array) -> np.ndarray:
-        """Probability that each whole text is toxic; 0 for a text without words."""
+    def worst_odds(self, column: pa.Array) -> np.ndarray:
+        """Log odds of the worst window of each whole text; not a number for a text without words."""
         odds, first = self.window_odds(find_words(column, ALPHANUMERIC))
-        worst = np.full(len(column), -np.inf)
+        worst = np.full(len(column), np.nan)
         some = np.flatnonzero(np.diff(first))
         if len(some):
             worst[some] = np.maximum.reduceat(odds, first[some])
-        return np.where(np.isfinite(worst), 1 / (1 + np.exp(-np.clip(self.slope * np.where(np.isfinite(worst), worst, 0) + self.offset, -40, 40))), 0.0)
+        return worst
+
+    def score(self, column: pa.Array) -> np.ndarray:
+        """Probability that each whole text is toxic; 0 for a text without words."""
+        worst = self.worst_odds(column)
+        return np.where(np.isnan(worst), 0.0, 1 / (1 + np.exp(-np.clip(self.slope * np.nan_to_num(worst) + self.offset, -40, 40))))
 
 
 def spread(place: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -201,6 +206,7 @@ def fit(texts: list[list[str]], label: np.ndarray, share_of_ones: float, rounds:
 
     The first vector component starts as the word's (or run's) log odds.  In each round a toxic document
     teaches with the window that looks worst by then, and a clean one with its worst and one other.
+    Slope and offset are left to :func:`_calibrate`, except where there is nothing to learn from.
     """
     model, rng = RecurrentModel(seed), np.random.default_rng(seed)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -246,7 +252,6 @@ def fit(texts: list[list[str]], label: np.ndarray, share_of_ones: float, rounds:
             np.add.at(model.runs, small.runs, np.repeat(-2 * g_vectors[:, WORD_SIZE:] / np.maximum(sizes, 1)[:, None], sizes, axis=0))
         projected = model.project(model.word_vectors(v))
         look = np.concatenate([model.forward(projected, spread(v.place, begins[i:i + 2048], stops[i:i + 2048])) for i in range(0, len(begins), 2048)])
-    _calibrate(model, np.array([look[owner == i].max() for i in np.unique(owner)]), label[np.unique(owner)], share_of_ones)
     return model
 
 
@@ -275,12 +280,33 @@ def _passages(most: int):
     return run
 
 
+def _worst_windows(shared):
+    """The worst window's log odds of each whole sampled document, a few megabytes of text at a time."""
+    def run(batches):
+        for batch in batches:
+            for lo, hi in slices(batch.column("text"), 4 << 20):
+                part = batch.slice(lo, hi - lo)
+                yield pa.RecordBatch.from_arrays([pa.array(shared.value.worst_odds(part.column("text")), pa.float64()), part.column("label")], names=["odds", "label"])
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = 1500, passages: int = 16) -> RecurrentModel:
-    """Train on at most ``per_class`` documents of each label and ``passages`` windows of each."""
+    """Train on at most ``per_class`` documents of each label and ``passages`` windows of each.
+
+    The way from a document's worst window to its probability is then fitted to the same documents read whole,
+    as they are when scored: the worst of many windows looks worse than the worst of a few.  Executors read
+    them and return one number for each.
+    """
     ship_package(docs.sparkSession)
     sample, share = labelled_sample(docs, labels, label_col, per_class)
+    sample = settle(sample, "toxicity")
     rows = sorted(((r.label, r.passages) for r in sample.mapInArrow(_passages(passages), "passages array<string>, label int").collect() if r.passages))
-    return fit([p for _, p in rows], np.array([y for y, _ in rows] or [0]), share)
+    model = fit([p for _, p in rows], np.array([y for y, _ in rows] or [0]), share)
+    if len({y for y, _ in rows}) == 2:
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        found = np.array(sorted((r.label, r.odds) for r in sample.mapInArrow(_worst_windows(shared), "odds double, label int").where("not isnan(odds)").collect()))
+        _calibrate(model, found[:, 1], found[:, 0], share)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: RecurrentModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
