@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -366,23 +367,59 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     return density_by_group(df, None, col, points)
 
 
+def _merged(one: tuple, two: tuple) -> tuple:
+    """Count, means and centred sums (xx, yy, xy) of two sets of pairs taken together."""
+    (n, x, y, xx, yy, xy), (m, u, v, uu, vv, uv) = one, two
+    dx, dy, part = u - x, v - y, m / (n + m)
+    return n + m, x + dx * part, y + dy * part, xx + uu + dx * dx * n * part, yy + vv + dy * dy * n * part, xy + uv + dx * dy * n * part
+
+
+def _pair_sums(cols: Sequence[str]):
+    """Per task and column pair: count, means and centred sums over rows where both are non-null."""
+    def run(batches):
+        found = {}
+        for batch in batches:
+            known = [np.asarray(c.is_valid()) for c in batch.columns]
+            values = [c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns]
+            for i in range(len(cols)):
+                for j in range(i, len(cols)):
+                    both = known[i] & known[j]
+                    x, y = values[i][both], values[j][both]
+                    if not len(x):
+                        continue
+                    # Taken from the first value, so that a constant column has no spread at all.
+                    dx, dy = x - x[0], y - y[0]
+                    mx, my = dx.mean(), dy.mean()
+                    dx, dy = dx - mx, dy - my
+                    own = (len(x), x[0] + mx, y[0] + my, dx @ dx, dy @ dy, dx @ dy)
+                    found[i, j] = _merged(found[i, j], own) if (i, j) in found else own
+        rows = [(cols[i], cols[j], *map(float, sums)) for (i, j), sums in found.items()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=PAIR_SUMS)
+    return run
+
+
+PAIR_SUMS = ["a", "b", "n", "mx", "my", "xx", "yy", "xy"]
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are non-null.
 
-    Each row is spread into one (pair, x, y) row per unordered pair, and one
-    small grouped aggregation computes ``regr_sxy / sqrt(regr_sxx * regr_syy)``
-    per pair (partially aggregated per task; a handful of aggregate
-    expressions instead of three per pair in one giant one).  A constant
-    column or fewer than two rows gives null instead of an error.  Every
-    ordered pair is listed, mirrored from its unordered statistics.
+    Each task sums up its rows in whole Arrow batches and hands on one row per
+    unordered pair (count, means, centred squares and products); only those
+    rows are shuffled and merged.  A constant column or fewer than two rows
+    gives null instead of an error.  Every ordered pair is listed, mirrored
+    from its unordered statistics.
     """
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("p")).select("p.*")
-    stats = long.groupBy("a", "b").agg(F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
-                                       F.regr_syy("x", "y").alias("syy"))
+    ship_package(df.sparkSession)
+    parts = df.select([F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)]).mapInArrow(
+        _pair_sums(cols), "a string, b string, n double, mx double, my double, xx double, yy double, xy double")
+    # Means are merged as distances from one task's mean, which keeps large values exact.
+    pair = Window.partitionBy("a", "b")
+    parts = parts.withColumns({"dx": F.col("mx") - F.min("mx").over(pair), "dy": F.col("my") - F.min("my").over(pair)})
+    total = lambda x, y, own: F.sum(F.col(own) + F.col("n") * F.col(x) * F.col(y)) - F.sum(F.col("n") * F.col(x)) * F.sum(F.col("n") * F.col(y)) / F.sum("n")
+    stats = parts.groupBy("a", "b").agg(total("dx", "dy", "xy").alias("sxy"), total("dx", "dx", "xx").alias("sxx"), total("dy", "dy", "yy").alias("syy"))
     den = F.sqrt(F.col("sxx") * F.col("syy"))
     r = F.when(den > 0, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("sxy") / den))
     both = stats.select(F.explode(F.array_distinct(F.array(

@@ -292,3 +292,21 @@ def test_png_round_trip_and_filters():
     other = PNG_SIGNATURE + _chunk(b"IHDR", ihdr) + _chunk(b"IDAT", zlib.compress(b"".join(rows))) + \
         _chunk(b"IEND", b"")
     assert decode_png(other) == (img.tobytes(), 5, 7)
+
+
+def test_correlations_of_many_tasks(spark):
+    import numpy as np
+    rng = np.random.default_rng(2)
+    x = rng.normal(1e7, 1, 500)  # far from zero, so that plain sums of squares would lose everything
+    columns = {"x": x, "y": x + rng.normal(0, 1, 500), "z": rng.normal(0, 1, 500), "same": np.full(500, 0.1), "none": np.full(500, np.nan)}
+    gaps = rng.random((5, 500)) < 0.2
+    rows = [tuple(None if gaps[j, i] or np.isnan(c[i]) else float(c[i]) for j, c in enumerate(columns.values())) for i in range(500)]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` double" for c in columns))
+    for tasks in (1, 7, 300):
+        got = {(r.col_a, r.col_b): r.corr for r in profiling.correlation_matrix(df.repartition(tasks), list(columns)).collect()}
+        assert len(got) == 25 and all(v is None for k, v in got.items() if {"same", "none"} & set(k))
+        for i, a in enumerate("xyz"):
+            for j, b in enumerate("xyz"):
+                both = ~gaps[i] & ~gaps[j]
+                assert abs(got[a, b] - np.corrcoef(columns[a][both], columns[b][both])[0, 1]) < 1e-7
+    assert profiling.correlation_matrix(df.limit(0), ["x", "y"]).where("corr is not null").count() == 0
