@@ -258,12 +258,20 @@ def fit(texts: list[list[str]], label: np.ndarray, share_of_ones: float, rounds:
 def _calibrate(model: RecurrentModel, worst: np.ndarray, label: np.ndarray, share_of_ones: float) -> None:
     """Fit slope and offset from worst window to document, weighed to the share of toxic documents."""
     weight = np.where(label == 1, share_of_ones / max(label.mean(), 1e-6), (1 - share_of_ones) / max(1 - label.mean(), 1e-6))
-    slope, offset = 1.0, 0.0
-    for _ in range(500):
-        miss = weight * (1 / (1 + np.exp(-np.clip(slope * worst + offset, -30, 30))) - label)
-        slope -= 0.05 * ((miss * worst).mean() + 0.01 * (slope - 1))
-        offset -= 0.2 * miss.mean()
-    model.slope, model.offset = float(max(slope, 0.05)), float(offset)
+    x = np.stack([worst, np.ones_like(worst)])
+    loss = lambda at: (weight * np.logaddexp(0, np.where(label == 1, -1, 1) * (at @ x))).mean() + 0.005 * (at[0] - 1) ** 2
+    at = np.array([1.0, 0.0])
+    for _ in range(50):  # Newton's method; a step that makes it worse is halved
+        p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
+        slant = x @ (weight * (p - label)) / len(worst) + [0.01 * (at[0] - 1), 0]
+        bend = (x * (weight * p * (1 - p))) @ x.T / len(worst) + np.diag([0.01, 1e-6])
+        step = np.linalg.solve(bend, slant)
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-6:
+            step /= 2
+        at = at - step
+        if np.abs(step).max() <= 1e-6:
+            break
+    model.slope, model.offset = float(max(at[0], 0.05)), float(at[1])
 
 
 def _passages(most: int):
