@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from sightline.functions.text import round_half_up
 from sightline.operators.cleaning import null_counts, null_summary  # re-exported profiles
+from sightline.operators.dimensions import small_side
 from sightline.session import settle, ship_package
 
 __all__ = [
@@ -34,6 +35,9 @@ __all__ = [
     "ranked_group_counts", "select_by_type", "table_info", "top_categories", "value_counts",
 ]
 
+#: Largest table of box-plot statistics sent to every task: about 100,000 groups.
+MOST_STATS_BYTES = 8 * 1024 * 1024
+
 
 def _stack(pairs: Sequence[tuple[str, Column]], name: str = "s") -> Column:
     """explode(array(struct(column name, value))) for a list of (name, expression)."""
@@ -225,29 +229,24 @@ def box_stats(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Box-plot figures per (group, column): quartiles, IQR fences, whiskers, mean and outlier count.
 
     Two passes: exact quartiles per group, then a null-safe join back to the
-    values for whiskers and outliers.  The statistics side has one row per
-    (group, column); adaptive execution broadcasts it when it is small.
+    values for whiskers and outliers.  The statistics have one row per (group,
+    column) and are written down first, so that they, and never the values, are
+    what the join sends to every task.
     """
     long = _long_form(df, cols, "double", keys=[group]).where(F.col("value").isNotNull())
-    stats = _quartile_stats(long, [group, "column"])
-    s = stats.alias("s")
+    stats = settle(_quartile_stats(long, [group, "column"]), "box-stats")
+    s = small_side(stats, MOST_STATS_BYTES).alias("s")
     v = long.alias("v")
     cond = (F.col(f"v.{group}").eqNullSafe(F.col(f"s.{group}"))) & (F.col("v.column") == F.col("s.column"))
-    joined = v.join(s, cond).select(
-        F.col(f"s.{group}").alias(group), F.col("s.column").alias("column"), F.col("v.value").alias("value"),
-        "s.lower_fence", "s.upper_fence")
-    tails = joined.groupBy(group, "column").agg(
-        F.min(F.when(F.col("value") >= F.col("lower_fence"), F.col("value"))).alias("whisker_low"),
-        F.max(F.when(F.col("value") <= F.col("upper_fence"), F.col("value"))).alias("whisker_high"),
-        F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence")))
-        .alias("outliers"))
-    t = tails.alias("t")
-    s2 = stats.alias("s2")
-    cond2 = (F.col(f"t.{group}").eqNullSafe(F.col(f"s2.{group}"))) & (F.col("t.column") == F.col("s2.column"))
-    return t.join(s2, cond2).select(
-        F.col(f"s2.{group}").alias(group), F.col("s2.column").alias("column"), "q1", "median", "q3", "iqr",
-        "lower_fence", "upper_fence", "whisker_low", "whisker_high", "mean",
-        F.col("outliers").cast("long").alias("outliers"))
+    value, low, high = F.col("v.value"), F.col("s.lower_fence"), F.col("s.upper_fence")
+    figures = ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence"]
+    found = v.join(s, cond).groupBy(F.col(f"s.{group}").alias(group), F.col("s.column").alias("column")).agg(
+        *[F.first(f"s.{c}").alias(c) for c in figures],
+        F.min(F.when(value >= low, value)).alias("whisker_low"),
+        F.max(F.when(value <= high, value)).alias("whisker_high"),
+        F.first("s.mean").alias("mean"),
+        F.count_if((value < low) | (value > high)).cast("long").alias("outliers"))
+    return found.select(group, "column", *figures, "whisker_low", "whisker_high", "mean", "outliers")
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:

@@ -56,3 +56,13 @@ def test_columns_without_values_keep_their_row(spark):
     assert [tuple(r) for r in profiling.describe_categorical(df.limit(0), ["a"]).collect()] == [("a", 0, 0, None, None)]
     assert profiling.describe_numeric(df.limit(0), ["n"]).first()["count"] == 0
     assert profiling.approx_quartiles(df, ["n"]).first()["n"] == 0
+
+
+def test_box_stats_send_the_statistics_to_the_values(spark, tmp_path):
+    # Few distinct values: a small file, but many rows.
+    spark.range(200_000).selectExpr("'a' AS kind", "id % 101 AS x").write.parquet(str(tmp_path / "t"))
+    out = profiling.box_stats(spark.read.parquet(str(tmp_path / "t")), "kind", ["x"])
+    row = out.first()
+    assert (row["q1"], row["median"], row["q3"], row["whisker_high"], row["outliers"]) == (25, 50, 75, 100, 0)
+    sent = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("BroadcastExchange")[1:]
+    assert sent and not any("Generate explode" in part for part in sent)
