@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from conftest import assert_same, data_root, duck_with_tables, rows_of
 from sightline.functions.images import decode_png, png_size
+from sightline.operators import frames as frame_passes
 from sightline.plans import media_jobs as jobs
 from sightline.plans import sql
 from sightline.plans import warehouse_jobs as wj
@@ -212,3 +214,14 @@ def test_staging_lag(spark, folder):
     from sightline.plans import detection_jobs as dj
     d = os.path.join(data_root(), folder)
     assert_same(dj.run_staging_lag(spark, d), duck_with_tables(d, TABLES), sql.statement("staging_lag"))
+
+
+def test_prepared_frames_leave_a_task_in_pieces(monkeypatch):
+    monkeypatch.setattr(frame_passes, "PIECE_BYTES", 100_000)
+    pixels = bytes(range(48))
+    batch = pd.DataFrame({"frame_id": range(50), "frame_width": 4, "frame_height": 4, "pixels": [pixels] * 49 + [None],
+                          "vertices": None, "zw": None, "zh": None})
+    parts = list(frame_passes._prepare((64, 48), 32)([batch]))
+    assert [i for p in parts for i in p["frame_id"]] == list(range(49))
+    columns = ["masked", "grey", "pose_input"]
+    assert len(parts) > 1 and all(sum(p[c].str.len().sum() for c in columns) <= 100_000 for p in parts)
