@@ -109,3 +109,17 @@ def test_a_warehouse_never_takes_over_another_table(spark, small_dir):
     create_events_table(spark, "default.twin_events", f"file:{run}/events/")
     with pytest.raises(ValueError, match="choose another"):
         create_events_table(spark, "default.twin_events", f"{run}/other")
+
+
+def test_a_streamed_run_is_stored_as_few_files(spark, small_dir):
+    run = new_run_dir(spark, "few_files")
+    staged = read_table(spark, small_dir, "staged_detections").select(*STAGED_COLUMNS)
+    for i in range(2):
+        staged.where(F.crc32("source_id") % 2 == i).coalesce(1).write.options(**CSV_OPTIONS).csv(
+            f"{run}/landing/detections_20240901_00000{i}.csv")
+    wh = wj.run_warehouse(spark, run)
+    landing = f"{run}/landing/*.csv/*.csv"
+    run_to_end(sj.start_stream_load(spark, landing, wh, f"{run}/checkpoint"))
+    run_to_end(sj.start_stream_class_counts(spark, landing, f"{run}/sink", f"{run}/checkpoint-counts"))
+    stored = [f for d in ("table", "sink/batch_id=0", "sink/batch_id=1") for f in os.listdir(f"{run}/{d}") if f.endswith(".parquet")]
+    assert len(stored) == 4 and wh.read().count() > 0
