@@ -12,6 +12,7 @@ from sightline.session import settle, ship_package
 BOX = ["x_min", "y_min", "x_max", "y_max"]
 #: Frames that one task links at a time.
 STRETCH = 256
+STRETCH_KEY = ["source_id", "class_id", "stretch"]
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -35,10 +36,21 @@ def overlapping(first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarr
     return (shared > 0) & (100 * shared >= percent * (size(first) + size(second) - shared))
 
 
-def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Name each row of a stretch of frames by the smallest row that links lead to."""
-    rows = rows.sort_values("frame_number", kind="stable")
-    frame, box, row = rows["frame_number"].to_numpy(np.int64), rows[BOX].to_numpy(np.int64), rows["row"].to_numpy()
+def _stretch_of(rows: pd.DataFrame) -> np.ndarray:
+    """The number of each row's stretch among those of sorted rows, from 0; missing sources and classes are equal."""
+    new = np.zeros(len(rows), dtype=bool)
+    for name in STRETCH_KEY:
+        value, before = rows[name], rows[name].shift()
+        new |= ((value != before) & ~(value.isna() & before.isna())).to_numpy(bool)
+    new[:1] = False
+    return np.cumsum(new)
+
+
+def _link(rows: pd.DataFrame, stretch: np.ndarray, percent: int) -> pd.DataFrame:
+    """Name each row of some stretches of frames by the smallest row that links lead to."""
+    # Stretches follow each other with a frame between them, so that no link leads from one to the next.
+    frame = rows["frame_number"].to_numpy(np.int64) - rows["stretch"].to_numpy(np.int64) * STRETCH + stretch * (STRETCH + 2)
+    box, row = rows[BOX].to_numpy(np.int64), rows["row"].to_numpy()
     lo, hi = np.searchsorted(frame, frame + 1, "left"), np.searchsorted(frame, frame + 1, "right")
     a = np.repeat(np.arange(len(frame)), hi - lo)
     b = np.arange(len(a)) - np.repeat(np.cumsum(hi - lo) - (hi - lo), hi - lo) + lo[a]
@@ -49,6 +61,25 @@ def _link(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"row": row, "part": least[part]})
 
 
+def _link_stretches(percent: int):
+    """Link sorted rows, many short stretches at a time; the last stretch of a batch waits for the rest of its rows."""
+    def run(batches):
+        waiting = []
+        for batch in filter(len, batches):
+            stretch = _stretch_of(pd.concat([waiting[-1].tail(1), batch]) if waiting else batch)
+            first = int(np.searchsorted(stretch, stretch[-1]))
+            if first == 0:
+                waiting.append(batch)
+                continue
+            whole = pd.concat([*waiting, batch.iloc[:first - bool(waiting)]])
+            yield _link(whole, _stretch_of(whole), percent)
+            waiting = [batch.iloc[first - bool(waiting):]]
+        if waiting:
+            whole = pd.concat(waiting)
+            yield _link(whole, _stretch_of(whole), percent)
+    return run
+
+
 def join_parts(links: DataFrame) -> DataFrame:
     """``part`` and ``track`` (the smallest part it reaches) for every part that a link (``a``, ``b``) names.
 
@@ -75,7 +106,7 @@ def object_tracks(detections: DataFrame, percent: int = 30) -> DataFrame:
     merge; a row without links, or without a frame number or corner, is a track by itself.  The track's box is that
     of its first frame, the smallest if there are several.
 
-    Tasks link stretches of :data:`STRETCH` frames, so a long video uses many.  Neighbouring stretches share a
+    Tasks link stretches of :data:`STRETCH` frames, many at a time, so a long video is shared out.  Neighbouring stretches share a
     frame, and what it joins is found by joins over the few parts that reach the edge of a stretch.
     """
     ship_package(detections.sparkSession)
@@ -86,7 +117,8 @@ def object_tracks(detections: DataFrame, percent: int = 30) -> DataFrame:
     # The first frame of a stretch also ends the one before.
     at = F.when(F.col("frame_number") % STRETCH == 0, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
     dealt = whole.select("source_id", "class_id", F.explode(at).alias("stretch"), "frame_number", *BOX, "row")
-    parts = settle(dealt.groupBy("source_id", "class_id", "stretch").applyInPandas(lambda p: _link(p, percent), "row long, part long"), "track-parts")
+    dealt = dealt.repartition(*STRETCH_KEY).sortWithinPartitions(*STRETCH_KEY, "frame_number")
+    parts = settle(dealt.mapInPandas(_link_stretches(percent), "row long, part long"), "track-parts")
 
     named = parts.groupBy("row").agg(F.min("part").alias("part"), F.max("part").alias("other"))
     tracks = join_parts(named.where("part <> other").select(F.col("part").alias("a"), F.col("other").alias("b")))

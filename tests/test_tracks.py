@@ -3,6 +3,7 @@
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,14 @@ def test_tracks_of_staged_videos(spark, folder):
     want = plain_tracks([tuple(r) for r in rows.select(*COLUMNS).collect()])
     assert sorted((tuple(x) for x in run_object_tracks(spark, path).collect()), key=repr) == want
     assert rows.agg(F.count("*")).first()[0] == sum(w[4] for w in want)
+
+
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_stretches_may_span_batches(size):
+    # A box stands still in frames 0 to 4 of each source and class; missing ones are groups too.
+    keys = [(None, None), (None, 1), ("a", None), ("a", 1), ("b", 1)]
+    rows = pd.DataFrame([(s, c, 0, f, 1, 1, 9, 9, 5 * i + f) for i, (s, c) in enumerate(keys) for f in range(5)],
+                        columns=["source_id", "class_id", "stretch", "frame_number", *tracks.BOX, "row"])
+    batches = [rows.iloc[:0], *(rows.iloc[i:i + size] for i in range(0, len(rows), size))]
+    found = pd.concat(tracks._link_stretches(30)(batches)).sort_values("row")
+    assert found["part"].tolist() == [5 * (i // 5) for i in range(25)]
