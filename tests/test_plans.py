@@ -7,7 +7,10 @@ import pytest
 from sightline.plans import detection_jobs as dj
 from sightline.plans import event_jobs as ej
 from sightline.operators.detections import classify_frames
+from sightline.operators.cleaning import coerce_staged
+from sightline.schemas import STAGED_COLUMNS
 from sightline.sources.frame_store import store_frames
+from sightline.sources.staging import read_staging
 from sightline.session import new_run_dir, read_table
 from conftest import rows_of
 
@@ -89,3 +92,20 @@ def test_pixels_of_stored_frames_never_move(spark, small_dir):
         assert rows_of(found) == rows_of(classify_frames(frames, raw, classes))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+
+
+def test_typing_a_staging_file_is_compiled(spark, tmp_path):
+    """The JVM leaves methods of more than 8000 bytes to its interpreter, which makes parsing slow."""
+    (tmp_path / "detections_20240101_000000.csv").write_text(",".join(STAGED_COLUMNS) + "\n")
+    typed = coerce_staged(read_staging(spark, str(tmp_path)))
+    text = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) <= 8000, sizes
+
+
+def test_typed_values_of_staged_text(spark):
+    texts = [" 12 ", "12.0", "-7.9", "1e3", "3000000000", "-2147483648", "NaN", "inf", "1e999", "x", "", None]
+    rows = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, x_min string, confidence string")
+    got = [(r.x_min, r.confidence) for r in coerce_staged(rows).orderBy("i").collect()]
+    assert got == [(12, 12.0), (12, 12.0), (-7, -7.9), (1000, 1000.0), (None, 3e9), (-2147483648, -2147483648.0),
+                   *[(None, None)] * 6]
